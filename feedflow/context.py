@@ -54,3 +54,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table of the tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def checkpointed(df):
+    """Reliably checkpoint a DataFrame to the shared checkpoint folder and return it.
+
+    Used to cut long lineages (iterative jobs) and to reuse a result without recomputing it;
+    a lost executor then recomputes nothing before the checkpoint.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

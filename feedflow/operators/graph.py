@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.context import work_root
+from feedflow.context import checkpointed
 
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Checkpoint a round's result to the shared checkpoint folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def thread_roots(current: DataFrame) -> DataFrame:

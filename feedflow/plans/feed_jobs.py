@@ -14,6 +14,10 @@ from feedflow.context import new_run_dir, read_table
 from feedflow.operators import feed_quality as Q
 from feedflow.operators import graph
 from feedflow.operators import records
+from feedflow.operators import learn as L
+from feedflow.operators import near_duplicates as ND
+from feedflow.operators import profiles as P
+from feedflow.operators import sketches as SK
 from feedflow.operators import status_analytics as A
 from feedflow.functions import text as T
 
@@ -280,3 +284,63 @@ def delete_notice_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     survivors.write.parquet(f"{run}/statuses")
     applied.write.parquet(f"{run}/applied_deletions")
     return spark.read.parquet(f"{run}/statuses")
+
+
+def status_upsert_merge(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-11-16 00:00:00"
+) -> DataFrame:
+    """Load statuses landed before ``cutoff`` (UTC) as a table keyed by status id, then merge
+    those landed at or after it; merging the later batch a second time changes nothing."""
+    rows = records.status_lines(_feed(spark, tables_dir), ["followers_count"])
+    rows = rows.select("status_id", "line_id", "landed_at", "followers_count")
+    boundary = F.to_utc_timestamp(F.lit(cutoff).cast("timestamp_ntz"), "UTC")
+    first = records.current_versions(rows.filter(F.col("landed_at") < boundary))
+    later = rows.filter(F.col("landed_at") >= boundary)
+    run = new_run_dir(spark, "status_table")
+    first.write.parquet(f"{run}/v0")
+    merged = P.merge_newest(spark.read.parquet(f"{run}/v0"), later)
+    merged.write.parquet(f"{run}/v1")
+    again = P.merge_newest(spark.read.parquet(f"{run}/v1"), later)
+    again.write.parquet(f"{run}/v2")
+    return spark.read.parquet(f"{run}/v2")
+
+
+def account_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current profile per account; written as a table keyed by user id."""
+    profiles = P.latest_profiles(_feed(spark, tables_dir))
+    path = new_run_dir(spark, "account_profiles")
+    profiles.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def account_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of every account's follower count."""
+    return P.follower_history(_feed(spark, tables_dir))
+
+
+def hashtag_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags making up at least about 1% of all hashtag uses, from bounded summaries."""
+    uses = A.hashtag_counts(_current(spark, tables_dir, ["hashtags"]))
+    return SK.heavy_hitters(uses, "hashtag")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of statuses whose cleaned texts nearly match."""
+    return ND.near_duplicate_groups(_current(spark, tables_dir, ["text"]))
+
+
+def language_identify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language and confidence for every status with text; the model is kept."""
+    current = _current(spark, tables_dir, ["text", "lang"])
+    scored, _accuracy = L.identify_languages(current, new_run_dir(spark, "language_model"))
+    return scored
+
+
+def relevance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each status with text is on topic; the model is kept."""
+    current = _current(spark, tables_dir, ["text"])
+    labels = read_table(spark, tables_dir, "relevance_labels")
+    scored, _accuracy, _held = L.score_relevance(
+        current, labels, new_run_dir(spark, "relevance_model")
+    )
+    return scored
