@@ -52,8 +52,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """Read one Parquet table of the tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one Parquet table of the tables folder, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df):
+    """Spread a scan that has fewer input partitions than the cluster has cores.
+
+    A small table stored as a single row group is read by one task, which would then do all
+    the per-row text work alone; a round-robin repartition spreads it. Large inputs already
+    have many more splits than cores and are returned untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def checkpointed(df):

@@ -28,7 +28,7 @@ checks (an integer is a JSON number written without fraction or exponent).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -58,7 +58,11 @@ def _lenient_reencode_udf():
             except (ValueError, RecursionError):
                 return None
 
-        return texts.map(one)
+        out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
+        present = texts.notna()
+        if present.any():
+            out[present] = texts[present].map(one)
+        return out
 
     return lenient_json
 
@@ -67,26 +71,39 @@ def _array_size(variant: Column) -> Column:
     return F.array_size(F.try_variant_get(variant, "$", "array<variant>"))
 
 
-def parse_json_document(text: Column | str) -> Column:
-    """VARIANT of ``text`` parsed as exactly one JSON document, NULL when malformed."""
-    text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    sentinel = F.try_variant_get(wrapped, "$[1]", "variant")
+def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    The value goes through a one-element ``explode``: a generator's output cannot be inlined
+    into later filters and projections, so Catalyst cannot copy the expensive parse into every
+    expression that reads it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def with_json_document(df: DataFrame, text: str, name: str = "doc") -> DataFrame:
+    """Add ``name``: the VARIANT of column ``text`` parsed as exactly one JSON document, NULL
+    when malformed. Each row's text is parsed once by the JVM (and, for the rare rows the JVM
+    rejects, once more by the permissive helper)."""
+    raw = F.col(text)
+    staged = _once(df, F.try_parse_json(F.concat(F.lit("["), raw, F.lit(",0]"))), "_wrapped")
+    wrapped = F.col("_wrapped")
     single = (
         (_array_size(wrapped) == 2)
-        & (F.schema_of_variant(sentinel) == F.lit("BIGINT"))
+        & (F.schema_of_variant(F.try_variant_get(wrapped, "$[1]", "variant")) == F.lit("BIGINT"))
         & (F.try_variant_get(wrapped, "$[1]", "bigint") == 0)
     )
     # Only texts with a comma before a zero could imitate the sentinel; check those again.
-    plain_wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    plain_wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
     exact = F.when(
-        text.rlike(r",\s*-?0"), F.coalesce(_array_size(plain_wrapped) == 1, F.lit(False))
+        raw.rlike(r",\s*-?0"), F.coalesce(_array_size(plain_wrapped) == 1, F.lit(False))
     ).otherwise(F.lit(True))
     strict_doc = F.when(single & exact, F.try_variant_get(wrapped, "$[0]", "variant"))
     # Text Spark rejects outright may still be valid under the permissive rules.
     rejected = wrapped.isNull()
-    lenient = _lenient_reencode_udf()(F.when(rejected, text))
-    return F.when(rejected, F.try_parse_json(lenient)).otherwise(strict_doc)
+    lenient = _lenient_reencode_udf()(F.when(rejected, raw))
+    doc = F.when(rejected, F.try_parse_json(lenient)).otherwise(strict_doc)
+    return _once(staged, doc, name).drop("_wrapped")
 
 
 def json_type(doc: Column, path: str) -> Column:

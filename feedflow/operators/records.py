@@ -1,7 +1,7 @@
 """Landed feed lines: parse once, classify, pick out statuses and feed notices.
 
 Every feed job starts from the same parse: each line's ``raw`` is read as exactly one JSON
-document (:func:`feedflow.functions.json_parse.parse_json_document`). From it:
+document (:func:`feedflow.functions.json_parse.with_json_document`). From it:
 
 - a line's *status* is ``ok`` (an object with the case-sensitive key ``text``, whatever its
   value), ``missing_text`` (valid JSON that is not an object or lacks ``text``, as feed
@@ -23,7 +23,7 @@ from feedflow.functions.json_parse import (
     json_array,
     json_int,
     json_string,
-    parse_json_document,
+    with_json_document,
 )
 from feedflow.functions.timefmt import parse_status_time
 
@@ -35,7 +35,7 @@ REJECT_REASONS = (MALFORMED_JSON, MISSING_TEXT)
 
 def with_document(lines: DataFrame, raw: str = "raw") -> DataFrame:
     """Add ``doc``, the line parsed as one JSON document (VARIANT, NULL if malformed)."""
-    return lines.withColumn("doc", parse_json_document(F.col(raw)))
+    return with_json_document(lines, raw, "doc")
 
 
 def record_status(doc: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.functions.json_parse import parse_json_document
+from feedflow.functions.json_parse import with_json_document
 from feedflow.functions.json_text import enrich_payload, row_to_json, utf8_text
 from feedflow.functions.timefmt import seconds_between, utc_date, utc_hour
 from feedflow.operators import ordered
@@ -32,8 +32,8 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     ``text`` (the decoded string for kind string, escapes resolved; else NULL).
     """
     as_text = F.col("value").cast("string")
-    doc = parse_json_document(F.when(F.is_valid_utf8(as_text), as_text))
-    with_doc = records.withColumn("_doc", doc)
+    with_text = records.withColumn("_text", F.when(F.is_valid_utf8(as_text), as_text))
+    with_doc = with_json_document(with_text, "_text", "_doc")
     kind = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(as_text), F.lit(INVALID_UTF8))
