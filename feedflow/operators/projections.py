@@ -1,0 +1,42 @@
+"""Small DataFrame transforms used by the topic and table jobs, usable on batch and streams."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def value_as_string(records: DataFrame, name: str = "message") -> DataFrame:
+    """Keep only the payload, cast to a string column called ``name``."""
+    return records.select(F.col("value").cast("string").alias(name))
+
+
+def key_value_as_strings(records: DataFrame) -> DataFrame:
+    """Keep key and value, both cast to strings, for topic-to-topic relays."""
+    return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+def add_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Append derived columns, keeping the existing ones."""
+    return df.withColumns(columns)
+
+
+def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Remove columns; names that do not exist are ignored."""
+    return df.drop(*names)
+
+
+def rename_by_position(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Name the columns by position."""
+    return df.toDF(*names)
+
+
+def inline_rows(
+    spark: SparkSession, rows: list[tuple], schema: StructType | str, partitions: int = 1
+) -> DataFrame:
+    """A distributed dataset from local rows, with a set number of partitions (for small
+    reference lists such as a sample roster)."""
+    return spark.createDataFrame(rows, schema).coalesce(partitions)
