@@ -344,3 +344,16 @@ def relevance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         current, labels, new_run_dir(spark, "relevance_model")
     )
     return scored
+
+
+# -- reference SQL: the same results stated over the raw table ---------------------------------
+
+FIRST_LINES_PREVIEW_SQL = """
+SELECT line_id, CASE WHEN length(raw) <= 20 THEN raw ELSE left(raw, 17) || '...' END AS raw_preview
+FROM feed_lines ORDER BY line_id LIMIT 20
+"""
+
+DISTINCT_LINES_SQL = """
+SELECT first(line_id ORDER BY landed_at, line_id) AS line_id, raw, count(*) AS copies
+FROM feed_lines GROUP BY raw
+"""

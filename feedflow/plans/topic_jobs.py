@@ -143,3 +143,50 @@ def topic_archive_parquet(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType",
         F.col("day").cast("date").alias("day"),
     )
+
+
+# -- reference SQL: the same results stated over the raw table ---------------------------------
+
+PARTITION_OFFSETS_SQL = """
+SELECT topic, partition, count(*) AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS missing,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM topic_records GROUP BY topic, partition
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end,
+       "offset" - prev - 1 AS size
+FROM (SELECT topic, partition, "offset",
+             lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev
+      FROM topic_records)
+WHERE "offset" - prev > 1
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT topic, value, count(*) AS copies, min("timestamp") AS first_timestamp,
+       count(DISTINCT partition) AS partitions
+FROM topic_records WHERE value IS NOT NULL
+GROUP BY topic, value HAVING count(*) >= 2
+"""
+
+OUT_OF_ORDER_RECORDS_SQL = """
+SELECT topic, partition, "offset", "timestamp",
+       (epoch_us(latest) - epoch_us("timestamp")) / 1e6 AS behind_seconds
+FROM (SELECT topic, partition, "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM topic_records)
+WHERE "timestamp" < latest
+"""
+
+OFFSET_RANGE_DEFAULT_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", "timestampType"
+FROM topic_records WHERE topic = 'iot_topic' AND partition BETWEEN 0 AND 5
+"""
+
+ARCHIVE_BY_DAY_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", "timestampType",
+       CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
+FROM topic_records WHERE topic = 'iot_topic'
+"""
