@@ -31,6 +31,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def classified_for_quarantine(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``status`` and, for lines that are not ``ok`` only, ``raw``."""
+    classified = records.classify_lines(lines.select("line_id", "raw"))
+    keep_raw = F.when(F.col("status") != records.OK, F.col("raw"))
+    return classified.select("line_id", "status", keep_raw.alias("raw"))
+
+
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Write rejected lines as JSON Lines (all columns) to a fresh quarantine folder."""
     rejects.write.mode("errorifexists").json(path)

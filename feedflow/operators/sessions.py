@@ -49,8 +49,8 @@ def sliding_hashtag_counts(
 ) -> DataFrame:
     """Distinct statuses per hashtag in sliding windows of ``created_at``.
 
-    Hashtags are lower-cased and counted once per status; a status falls into every window
-    holding its creation time.
+    Hashtags are lower-cased and counted once per status (``statuses`` holds one row per
+    status id); a status falls into every window holding its creation time.
     """
     tagged = statuses.filter(F.col("created_at").isNotNull()).select(
         "status_id",
@@ -58,7 +58,7 @@ def sliding_hashtag_counts(
         F.explode(F.array_distinct(F.transform("hashtags", F.lower))).alias("hashtag"),
     )
     windowed = tagged.groupBy(F.window("created_at", length, slide).alias("w"), "hashtag").agg(
-        F.countDistinct("status_id").alias("statuses")
+        F.count(F.lit(1)).alias("statuses")
     )
     return windowed.select(
         F.col("w.start").alias("window_start"),

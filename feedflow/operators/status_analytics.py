@@ -1,7 +1,8 @@
 """Analytics over the current version of every status.
 
 Inputs are DataFrames from :func:`feedflow.operators.records.current_statuses`: one row per
-status id. Each function adds narrow column work and one grouped aggregation on its own key.
+status id, so a status contributes at most one row to a key once its values are made
+distinct, and plain counts are distinct-status counts (no distinct-aggregation expansion). Each function adds narrow column work and one grouped aggregation on its own key.
 Hot keys (one account posts a tenth of the feed, one status collects many retweets) only ever
 meet grouped aggregations with map-side partial aggregation, never a collect of a group.
 """
@@ -78,14 +79,13 @@ def rule_matches(current: DataFrame, rules: DataFrame) -> DataFrame:
     text's maximal letter/digit runs (case ignored). Statuses are exploded into their distinct
     lower-cased runs and equi-joined with the rules on that run, so only real candidates are
     formed; each candidate is then checked with the exact whole-word expressions. The rule
-    table is a small configuration table: it is broadcast after its row count is checked.
+    table is normally a small configuration table and is broadcast after its row count is
+    checked; beyond the bound it is joined by a shuffle on the anchor word instead.
     """
     prepared = active_rules(rules).withColumn(
         "anchor", F.lower(F.regexp_extract(F.col("words")[0], rf"{T.WORD_CHAR}+", 0))
     ).filter(F.col("anchor") != "")
-    rule_count = prepared.count()
-    if rule_count > MAX_BROADCAST_RULES:
-        raise ValueError(f"{rule_count} tracking rules exceed the broadcast bound")
+    small = prepared.count() <= MAX_BROADCAST_RULES
     texts = current.filter(F.col("text").isNotNull()).select("status_id", "text", "lang")
     tokens = texts.select(
         "status_id",
@@ -97,7 +97,7 @@ def rule_matches(current: DataFrame, rules: DataFrame) -> DataFrame:
             )
         ).alias("anchor"),
     )
-    candidates = tokens.join(F.broadcast(prepared), "anchor")
+    candidates = tokens.join(F.broadcast(prepared) if small else prepared, "anchor")
     all_words = F.forall(
         "words", lambda w: F.regexp_like(F.col("text"), T.whole_word_pattern_column(w))
     )
@@ -111,7 +111,7 @@ def rule_hit_rates(current: DataFrame, rules: DataFrame) -> DataFrame:
     """Per active rule: distinct matching statuses and their share of statuses with text."""
     total = current.filter(F.col("text").isNotNull()).count()
     matched = rule_matches(current, rules).groupBy("rule_id").agg(
-        F.countDistinct("status_id").alias("matched")
+        F.count(F.lit(1)).alias("matched")
     )
     every_rule = active_rules(rules).select("rule_id", "keyword")
     hits = F.coalesce("matched", F.lit(0)).cast("bigint")
@@ -141,7 +141,7 @@ def retweet_counts(current: DataFrame) -> DataFrame:
         current.filter(F.col("retweet_of").isNotNull())
         .groupBy(F.col("retweet_of").alias("status_id"))
         .agg(
-            F.countDistinct("status_id").alias("retweets"),
+            F.count(F.lit(1)).alias("retweets"),
             F.countDistinct("user_id").alias("accounts"),
         )
     )
@@ -152,9 +152,7 @@ def mention_edges(current: DataFrame) -> DataFrame:
     mentioned = current.filter(F.col("text").isNotNull()).select(
         "status_id", "user_id", F.explode(F.array_distinct(T.mentions("text"))).alias("mentioned")
     )
-    return mentioned.groupBy("user_id", "mentioned").agg(
-        F.countDistinct("status_id").alias("statuses")
-    )
+    return mentioned.groupBy("user_id", "mentioned").agg(F.count(F.lit(1)).alias("statuses"))
 
 
 def hashtag_pairs(current: DataFrame) -> DataFrame:
@@ -171,7 +169,7 @@ def hashtag_pairs(current: DataFrame) -> DataFrame:
         "tag_a",
         F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"),
     )
-    return pairs.groupBy("tag_a", "tag_b").agg(F.countDistinct("status_id").alias("statuses"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("statuses"))
 
 
 def word_frequencies(current: DataFrame) -> DataFrame:
@@ -202,7 +200,7 @@ def exact_duplicate_texts(current: DataFrame) -> DataFrame:
     return (
         clean.groupBy("clean")
         .agg(
-            F.countDistinct("status_id").alias("statuses"),
+            F.count(F.lit(1)).alias("statuses"),
             F.countDistinct("user_id").alias("accounts"),
             F.min("status_id").alias("first_status_id"),
         )
@@ -213,7 +211,7 @@ def exact_duplicate_texts(current: DataFrame) -> DataFrame:
 def top_accounts(current: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` accounts with most distinct statuses (ties by smaller user id), ranked."""
     counts = current.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.countDistinct("status_id").alias("statuses")
+        F.count(F.lit(1)).alias("statuses")
     )
     top = counts.orderBy(F.col("statuses").desc(), F.col("user_id").asc()).limit(k)
     ranked = top.withColumn(
@@ -230,7 +228,7 @@ def top_hashtags_daily(current: DataFrame, k: int = 10) -> DataFrame:
         utc_date(F.col("created_at")).alias("day"),
         F.explode(F.array_distinct(F.transform("hashtags", F.lower))).alias("hashtag"),
     )
-    counts = tagged.groupBy("day", "hashtag").agg(F.countDistinct("status_id").alias("statuses"))
+    counts = tagged.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("statuses"))
     order = Window.partitionBy("day").orderBy(F.col("statuses").desc(), F.col("hashtag").asc())
     return (
         counts.withColumn("rank", F.row_number().over(order))
@@ -247,7 +245,7 @@ def hourly_tracked_volume(current: DataFrame, keywords: list[str]) -> DataFrame:
         & T.matches_keywords(F.col("text"), keywords)
     )
     return matched.groupBy(utc_hour(F.col("created_at")).alias("hour"), "lang").agg(
-        F.countDistinct("status_id").alias("statuses")
+        F.count(F.lit(1)).alias("statuses")
     )
 
 

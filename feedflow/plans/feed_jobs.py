@@ -37,13 +37,19 @@ def _current(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFra
 
 
 def feed_record_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse status of every landed line; rejected lines go to a quarantine folder."""
-    lines = _feed(spark, tables_dir)
+    """Parse status of every landed line; rejected lines go to a quarantine folder.
+
+    Lines are parsed once: the classification is written with the raw text kept only for
+    rejected lines, and the quarantine folder is cut from that small table.
+    """
+    run = new_run_dir(spark, "classified")
+    Q.classified_for_quarantine(_feed(spark, tables_dir)).write.parquet(f"{run}/lines")
+    classified = spark.read.parquet(f"{run}/lines")
     Q.write_quarantine(
-        Q.rejected_lines(lines).select("line_id", "raw", F.col("reason").alias("status")),
-        new_run_dir(spark, "quarantine"),
+        classified.filter(F.col("status") != records.OK).select("line_id", "raw", "status"),
+        f"{run}/quarantine",
     )
-    return Q.line_status(lines)
+    return classified.select("line_id", "status")
 
 
 def feed_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
