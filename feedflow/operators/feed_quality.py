@@ -53,6 +53,17 @@ def reject_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def reject_trend(lines: DataFrame) -> DataFrame:
+    """Per UTC landing hour and reject reason: rejected lines and the files they came from,
+    so a drop in feed quality shows up as a spike at the hour it landed."""
+    classified = records.classify_lines(lines.select("line_id", "source_file", "landed_at", "raw"))
+    return (
+        classified.filter(F.col("status") != records.OK)
+        .groupBy(utc_hour(F.col("landed_at")).alias("hour"), F.col("status").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("source_file").alias("files"))
+    )
+
+
 def file_manifest(lines: DataFrame) -> DataFrame:
     """Per landed file: line counts by parse outcome and the landing time range."""
     classified = records.classify_lines(lines.select("line_id", "source_file", "landed_at", "raw"))

@@ -57,6 +57,11 @@ def feed_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.reject_counts(_feed(spark, tables_dir))
 
 
+def feed_quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per landing hour and reason, with the number of files they came from."""
+    return Q.reject_trend(_feed(spark, tables_dir))
+
+
 def feed_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines by parse outcome and landing time range."""
     return Q.file_manifest(_feed(spark, tables_dir))

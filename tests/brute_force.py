@@ -152,6 +152,17 @@ def feed_reject_counts(t):
     return [(f, s, n) for (f, s), n in c.items()]
 
 
+def feed_quarantine_trend(t):
+    acc = defaultdict(lambda: [0, set()])
+    for r in load(t, "feed_lines"):
+        s = line_status(r["raw"])
+        if s != "ok":
+            a = acc[(hour_of(r["landed_at"]), s)]
+            a[0] += 1
+            a[1].add(r["source_file"])
+    return [(h, s, n, len(f)) for (h, s), (n, f) in acc.items()]
+
+
 def feed_file_manifest(t):
     acc = defaultdict(lambda: [0, 0, 0, 0, None, None])
     for r in load(t, "feed_lines"):

@@ -13,6 +13,7 @@ JOBS = {
     "feed_record_classify": feed_jobs.feed_record_classify,
     "feed_reject_counts": feed_jobs.feed_reject_counts,
     "feed_file_manifest": feed_jobs.feed_file_manifest,
+    "feed_quarantine_trend": feed_jobs.feed_quarantine_trend,
     "table_preview": feed_jobs.table_preview,
     "feed_line_dedup": feed_jobs.feed_line_dedup,
     "late_arrival_report": feed_jobs.late_arrival_report,
