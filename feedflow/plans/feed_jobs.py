@@ -304,7 +304,7 @@ def status_upsert_merge(
     those landed at or after it; merging the later batch a second time changes nothing."""
     rows = records.status_lines(_feed(spark, tables_dir), ["followers_count"])
     rows = rows.select("status_id", "line_id", "landed_at", "followers_count")
-    boundary = F.to_utc_timestamp(F.lit(cutoff).cast("timestamp_ntz"), "UTC")
+    boundary = F.lit(f"{cutoff}Z").cast("timestamp")
     first = records.current_versions(rows.filter(F.col("landed_at") < boundary))
     later = rows.filter(F.col("landed_at") >= boundary)
     run = new_run_dir(spark, "status_table")
