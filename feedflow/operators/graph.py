@@ -147,8 +147,8 @@ def pagerank(
     )
     ranks = _materialise(with_out.select("name", "has_out", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
+    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         incoming = (
             shares.join(ranks.select(F.col("name").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("name"))
@@ -165,7 +165,11 @@ def pagerank(
             F.col("rank").alias("previous"),
         )
         updated = _materialise(updated)
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+        # One pass gives this round's change and the next round's dangling mass.
+        change, dangling = updated.agg(
+            F.sum(F.abs(F.col("rank") - F.col("previous"))),
+            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(F.lit(0.0))),
+        ).first()
         ranks = updated.drop("previous")
         if change is not None and change < tolerance:
             break

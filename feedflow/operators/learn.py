@@ -68,6 +68,8 @@ def identify_languages(current: DataFrame, model_dir: str) -> tuple[DataFrame, f
     texts = _with_clean_text(current.filter(F.col("text").isNotNull()).select("status_id", "text", "lang"))
     known = texts.filter(F.col("lang").isin(list(LANGUAGES)))
     train = known.filter(~is_held_out(F.col("status_id")))
+    if train.limit(1).count() == 0:
+        raise ValueError("no status with a known language to learn from")
     indexer = StringIndexer(inputCol="lang", outputCol="label").fit(train)
     model = language_pipeline(indexer.labels).fit(indexer.transform(train))
     model.write().overwrite().save(model_dir)
@@ -120,6 +122,8 @@ def score_relevance(
     texts = _with_clean_text(current.filter(F.col("text").isNotNull()).select("status_id", "text"))
     labelled = texts.join(majority_labels(labels), "status_id")
     train = labelled.filter(~is_held_out(F.col("status_id")))
+    if train.limit(1).count() == 0:
+        raise ValueError("no labelled status with text to learn from")
     model = relevance_pipeline().fit(train)
     model.write().overwrite().save(model_dir)
     scored = PipelineModel.load(model_dir).transform(texts)
