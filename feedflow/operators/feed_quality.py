@@ -18,19 +18,6 @@ from feedflow.functions.timefmt import (
 from feedflow.operators import records
 
 
-def line_status(lines: DataFrame) -> DataFrame:
-    """``line_id`` and parse ``status`` of every line, repeats each with their own row."""
-    return records.classify_lines(lines).select("line_id", "status")
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not ``ok``: ``line_id``, ``source_file``, ``raw`` and ``reason``."""
-    classified = records.classify_lines(lines)
-    return classified.filter(F.col("status") != records.OK).select(
-        "line_id", "source_file", "raw", F.col("status").alias("reason")
-    )
-
-
 def classified_for_quarantine(lines: DataFrame) -> DataFrame:
     """``line_id``, ``status`` and, for lines that are not ``ok`` only, ``raw``."""
     classified = records.classify_lines(lines.select("line_id", "raw"))

@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedflow.functions.json_text import utf8_text
+
 
 def value_as_string(records: DataFrame, name: str = "message") -> DataFrame:
-    """Keep only the payload, cast to a string column called ``name``."""
-    return records.select(F.col("value").cast("string").alias(name))
+    """Keep only the payload as a string column called ``name``, decoded as UTF-8 with each
+    invalid byte sequence replaced by U+FFFD (so Python functions can always read it)."""
+    return records.select(utf8_text("value").alias(name))
 
 
 def key_value_as_strings(records: DataFrame) -> DataFrame:
-    """Keep key and value, both cast to strings, for topic-to-topic relays."""
-    return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    """Keep key and value, both decoded as UTF-8 strings (invalid bytes become U+FFFD), for
+    topic-to-topic relays."""
+    return records.select(utf8_text("key").alias("key"), utf8_text("value").alias("value"))
 
 
 def add_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:

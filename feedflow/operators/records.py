@@ -30,7 +30,6 @@ from feedflow.functions.timefmt import parse_status_time
 OK = "ok"
 MISSING_TEXT = "missing_text"
 MALFORMED_JSON = "malformed_json"
-REJECT_REASONS = (MALFORMED_JSON, MISSING_TEXT)
 
 
 def with_document(lines: DataFrame, raw: str = "raw") -> DataFrame:
@@ -53,13 +52,6 @@ def classify_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
     return parsed.withColumn("status", record_status(F.col("doc")))
 
 
-def split_accepted(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split classified lines into (ok lines, rejected lines). Both are lazy filters."""
-    ok = classified.filter(F.col("status") == OK)
-    rejected = classified.filter(F.col("status") != OK)
-    return ok, rejected
-
-
 def is_status_line(doc: Column, require_user_id: bool = False) -> Column:
     """An object with an integer ``id`` and an object ``user`` (with an integer ``user.id``
     when ``require_user_id``)."""
