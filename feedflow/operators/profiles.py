@@ -23,6 +23,13 @@ def merge_newest(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     return records.current_versions(snapshot.unionByName(batch.select(*columns))).select(*columns)
 
 
+def upsert_by_key(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Rows of ``updates`` replace the rows of ``table`` with the same ``key``; other rows of
+    ``table`` stay. One shuffle on the key (an anti-join), no per-row logic."""
+    kept = table.join(updates.select(key), key, "left_anti")
+    return updates.unionByName(kept.select(*updates.columns))
+
+
 def latest_profiles(lines: DataFrame) -> DataFrame:
     """Per account: screen name and follower count of its latest status line (by created_at,
     then landed_at, then line_id) and its number of distinct statuses."""

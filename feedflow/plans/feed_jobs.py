@@ -7,6 +7,7 @@ table) write it into a fresh folder under the session's shared work folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -316,12 +317,29 @@ def status_upsert_merge(
     return spark.read.parquet(f"{run}/v2")
 
 
-def account_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current profile per account; written as a table keyed by user id."""
+def account_latest_profile(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None
+) -> DataFrame:
+    """One current profile per account, upserted by user id into the profile table.
+
+    The table is a folder of versions (``v=<n>``); each run reads the newest version, upserts
+    this run's profiles into it and writes the next version, so readers never see a
+    half-written table. Without ``table_dir`` a fresh table is started.
+    """
+    table_dir = table_dir or new_run_dir(spark, "account_profiles")
     profiles = P.latest_profiles(_feed(spark, tables_dir))
-    path = new_run_dir(spark, "account_profiles")
-    profiles.write.parquet(path)
-    return spark.read.parquet(path)
+    try:
+        versions = spark.read.parquet(table_dir)
+        latest = versions.agg(F.max("v")).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is None:
+        merged, version = profiles, 0
+    else:
+        current = versions.filter(F.col("v") == latest).drop("v")
+        merged, version = P.upsert_by_key(current, profiles, "user_id"), latest + 1
+    merged.write.parquet(f"{table_dir}/v={version}")
+    return spark.read.parquet(f"{table_dir}/v={version}")
 
 
 def account_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,3 +110,16 @@ def test_catalog_create_append_overwrite(spark):
     assert spark.table(name).count() == 6
     TB.overwrite_by_position(rows.select("first", "second"), name)
     assert spark.table(name).count() == 3
+
+
+def test_profile_table_is_upserted_on_each_run(spark, tables):
+    import brute_force as B
+    from compare import assert_same
+    from feedflow.plans import feed_jobs
+
+    folder = tables("sf0.001")
+    table_dir = new_run_dir(spark, "profiles_test")
+    first = feed_jobs.account_latest_profile(spark, folder, table_dir).collect()
+    second = feed_jobs.account_latest_profile(spark, folder, table_dir).collect()
+    assert_same(first, B.account_latest_profile(folder))
+    assert_same(second, B.account_latest_profile(folder))
