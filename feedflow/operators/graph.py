@@ -129,6 +129,8 @@ def pagerank(
     spread evenly over all nodes. Rounds stop when the total absolute change falls below
     ``tolerance``.
     """
+    # Each round reads the previous ranks twice, so rounds must be checkpointed: a cached
+    # round would leave a plan tree that doubles with every round.
     spark = edges.sparkSession
     nodes = _materialise(nodes.select("name").distinct())
     n = nodes.count()
