@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedflow.functions.text import WHITE_SPACE
+
 TWO_COLUMNS = StructType(
     [StructField("first", StringType(), True), StructField("second", StringType(), True)]
 )
@@ -65,7 +67,7 @@ def columns_of(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def _normalise(col: str) -> F.Column:
-    trimmed = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
+    trimmed = F.regexp_replace(F.col(col), rf"(?U)^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
     upper = F.upper(trimmed)
     return F.when(upper != "", upper)
 

@@ -147,3 +147,18 @@ def test_lenient_utf8_matches_python(spark):
     got = dict(df.select("i", utf8_text("v")).collect())
     for i, b in enumerate(blobs):
         assert got[i] == b.decode("utf-8", errors="replace"), b
+
+
+def test_white_space_includes_separator_controls(spark):
+    from feedflow.operators import json_lines
+    from feedflow.operators import tables as TB
+
+    # Lines and titles made up for the test: blank by Unicode rules or by separator controls.
+    lines = spark.createDataFrame(
+        [(1, "p", " \t"), (2, "p", "\x1c\x1f"), (3, "p", "\u3000"), (4, "p", "x")],
+        "drop_id long, rel_path string, line string",
+    )
+    assert [r.drop_id for r in json_lines.corrupt_lines(lines).collect()] == [4]
+    roster = spark.createDataFrame([("a", "\x1fclerk \u3000"), ("b", "\x1c")], "first string, second string")
+    got = {r.title: r.rows for r in TB.title_counts(roster).collect()}
+    assert got == {"CLERK": 1, None: 1}
