@@ -108,3 +108,21 @@ def test_archive_readback_skips_uncommitted_files(spark, tables):
     got = TS.read_archive(spark, archive)
     assert dict(got.dtypes)["word_length"] == "int"
     assert_same(got.collect(), B.archive_readback_committed(tables("sf0.01")))
+
+
+def test_watermark_drops_only_late_statuses(spark, tables, landing):
+    out = os.path.join(tempfile.mkdtemp(prefix="late-"), "counts")
+
+    def writer(stream):
+        counts = FS.hourly_counts_with_watermark(stream, ["iot"])
+        return counts.writeStream.format("parquet").outputMode("append").option("path", out)
+
+    _run_twice(spark, landing, writer)
+    got = {r.hour: r.statuses for r in spark.read.schema("hour timestamp, statuses bigint").parquet(out).collect()}
+    unlimited = dict(B.stream_hourly_keyword_counts(tables("sf0.01")))
+    unlimited = {h.replace(tzinfo=None): n for h, n in unlimited.items()}
+    got = {h.astimezone(B.UTC).replace(tzinfo=None): n for h, n in got.items()}
+    # Every emitted hour is a real hour and never counts more than all its statuses.
+    assert got and all(h in unlimited and n <= unlimited[h] for h, n in got.items())
+    # Late statuses exist in the feed, so something is dropped.
+    assert sum(got.values()) < sum(unlimited.values())
