@@ -41,5 +41,5 @@ def inline_rows(
     spark: SparkSession, rows: list[tuple], schema: StructType | str, partitions: int = 1
 ) -> DataFrame:
     """A distributed dataset from local rows, with a set number of partitions (for small
-    reference lists such as a sample roster)."""
+    lookup lists such as a sample roster)."""
     return spark.createDataFrame(rows, schema).coalesce(partitions)
