@@ -285,17 +285,25 @@ def mention_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delete_notice_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statuses left after applying the feed's delete notices; the surviving statuses are
-    written as a table and the applied deletions listed beside it."""
+    """Statuses left after applying the feed's delete notices.
+
+    One pass writes the status table partitioned by whether a notice deleted the status: the
+    ``deleted=false`` part is the surviving table, ``deleted=true`` lists applied deletions.
+    """
     lines = _feed(spark, tables_dir)
     current = records.current_statuses(lines, [])
-    deleted = records.delete_notices(lines).select(F.col("deleted_id").alias("status_id")).distinct()
-    survivors = current.join(deleted, "status_id", "left_anti").select("status_id", "line_id")
-    applied = current.join(deleted, "status_id", "left_semi").select("status_id", "line_id")
+    deleted = (
+        records.delete_notices(lines)
+        .select(F.col("deleted_id").alias("status_id"), F.lit(True).alias("deleted"))
+        .distinct()
+    )
+    marked = current.join(deleted, "status_id", "left").select(
+        "status_id", "line_id", F.coalesce("deleted", F.lit(False)).alias("deleted")
+    )
     run = new_run_dir(spark, "statuses_after_deletes")
-    survivors.write.parquet(f"{run}/statuses")
-    applied.write.parquet(f"{run}/applied_deletions")
-    return spark.read.parquet(f"{run}/statuses")
+    marked.write.partitionBy("deleted").parquet(run)
+    table = spark.read.schema("status_id bigint, line_id bigint, deleted boolean").parquet(run)
+    return table.filter(~F.col("deleted")).select("status_id", "line_id")
 
 
 def status_upsert_merge(

@@ -24,14 +24,19 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_payload_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode every payload to text; records that are not JSON string literals are set aside."""
+    """Decode every payload to text; records that are not JSON string literals are set aside.
+
+    One pass writes the decoded records partitioned by kind; every kind other than
+    ``string`` is a set-aside folder named for its reason.
+    """
     decoded = S.decode_payloads(_records(spark, tables_dir)).select(
         "topic", "partition", "offset", "kind", "text"
     )
-    decoded.filter(F.col("kind") != S.STRING).select(
-        "topic", "partition", "offset", F.col("kind").alias("reason")
-    ).write.parquet(new_run_dir(spark, "payload_rejects"))
-    return decoded
+    run = new_run_dir(spark, "decoded_payloads")
+    decoded.write.partitionBy("kind").parquet(run)
+    return spark.read.schema(
+        "topic string, partition int, offset bigint, text string, kind string"
+    ).parquet(run).select("topic", "partition", "offset", "kind", "text")
 
 
 def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
