@@ -65,7 +65,8 @@ def identify_languages(current: DataFrame, model_dir: str) -> tuple[DataFrame, f
     Returns (``status_id``, ``predicted_lang``, ``confidence``) rows and the held-out accuracy.
     The fitted pipeline is saved to ``model_dir``.
     """
-    texts = _with_clean_text(current.filter(F.col("text").isNotNull()).select("status_id", "text", "lang"))
+    with_text = current.filter(F.col("text").isNotNull()).select("status_id", "text", "lang")
+    texts = _with_clean_text(with_text)
     known = texts.filter(F.col("lang").isin(list(LANGUAGES)))
     train = known.filter(~is_held_out(F.col("status_id")))
     if train.limit(1).count() == 0:

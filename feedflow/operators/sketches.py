@@ -1,11 +1,12 @@
 """Bounded-memory summaries: heavy hitters with mergeable Misra-Gries summaries.
 
 Each task summarises its own rows in at most ``2k`` counters (Misra-Gries with batched
-decrements: when the counters overflow, the (k+1)-th largest count is taken off all of them). A summary undercounts any item by at most
-``n / (k + 1)`` for the task's ``n`` rows, so adding the summaries of all tasks - a plain
-grouped sum in Spark - undercounts by at most ``T / (k + 1)`` over the total ``T``. Memory per
-task is ``k`` counters whatever the data; the merged candidate set is at most ``k`` rows per
-task and is aggregated like any other grouped sum.
+decrements: when the counters overflow, the (k+1)-th largest count is taken off all of
+them). A summary undercounts any item by at most ``n / (k + 1)`` for the task's ``n`` rows,
+so adding the summaries of all tasks - a plain grouped sum in Spark - undercounts by at most
+``T / (k + 1)`` over the total ``T``. Memory per task is ``2k`` counters whatever the data;
+the merged candidate set is at most ``2k`` rows per task and is aggregated like any other
+grouped sum.
 """
 
 from __future__ import annotations

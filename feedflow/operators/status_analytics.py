@@ -2,8 +2,8 @@
 
 Inputs are DataFrames from :func:`feedflow.operators.records.current_statuses`: one row per
 status id, so a status contributes at most one row to a key once its values are made
-distinct, and plain counts are distinct-status counts (no distinct-aggregation expansion). Each function adds narrow column work and one grouped aggregation on its own key.
-Hot keys (one account posts a tenth of the feed, one status collects many retweets) only ever
+distinct, and plain counts are distinct-status counts (no distinct-aggregation expansion).
+Each function adds narrow column work and one grouped aggregation on its own key. Hot keys (one account posts a tenth of the feed, one status collects many retweets) only ever
 meet grouped aggregations with map-side partial aggregation, never a collect of a group.
 """
 
@@ -75,8 +75,8 @@ def rule_matches(current: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (current status, active rule) pair where the rule's words all match the text as
     whole words and the language passes the rule's list.
 
-    A whole-word match of a word needs each letter/digit run of the word (we use its first) to be one of the
-    text's maximal letter/digit runs (case ignored). Statuses are exploded into their distinct
+    A whole-word match of a word needs each letter/digit run of the word (the first is used)
+    to be one of the text's maximal letter/digit runs (case ignored). Statuses are exploded into their distinct
     lower-cased runs and equi-joined with the rules on that run, so only real candidates are
     formed; each candidate is then checked with the exact whole-word expressions. The rule
     table is normally a small configuration table and is broadcast after its row count is
