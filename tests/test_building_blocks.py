@@ -78,3 +78,26 @@ def test_republish_writes_json_objects(spark, tables):
     published = target.read(spark, "topic_output")
     assert published.count() == source.read(spark, "iot_topic").count()
     assert published.filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_kafka_range_options():
+    import json
+
+    from feedflow.sources.topic import kafka_range_options
+
+    assert kafka_range_options("iot_topic") == {"subscribe": "iot_topic"}
+    opts = kafka_range_options("iot_topic", {1: (100, -1), 0: (-2, 50)})
+    assert json.loads(opts["assign"]) == {"iot_topic": [0, 1]}
+    assert json.loads(opts["startingOffsets"]) == {"iot_topic": {"0": -2, "1": 100}}
+    assert json.loads(opts["endingOffsets"]) == {"iot_topic": {"0": 50, "1": -1}}
+
+
+def test_offset_range_read_on_topic_folder(spark, tables):
+    source = DirectoryTopics(tables("sf0.01"), glob="topic_records.parquet")
+    whole = source.read(spark, "iot_topic")
+    part = source.read(spark, "iot_topic", {0: (5, 20), 3: (-2, -1)})
+    want = whole.filter(
+        ((F.col("partition") == 0) & (F.col("offset") >= 5) & (F.col("offset") < 20))
+        | (F.col("partition") == 3)
+    )
+    assert sorted(part.collect()) == sorted(want.collect())
