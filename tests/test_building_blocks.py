@@ -100,4 +100,7 @@ def test_offset_range_read_on_topic_folder(spark, tables):
         ((F.col("partition") == 0) & (F.col("offset") >= 5) & (F.col("offset") < 20))
         | (F.col("partition") == 3)
     )
-    assert sorted(part.collect()) == sorted(want.collect())
+    def ids(df):
+        return sorted((r.partition, r.offset) for r in df.collect())
+
+    assert ids(part) == ids(want) and part.count() == want.count()
