@@ -81,10 +81,14 @@ def _once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def with_json_document(df: DataFrame, text: str, name: str = "doc") -> DataFrame:
+def with_json_document(
+    df: DataFrame, text: str, name: str = "doc", mark: str | None = None
+) -> DataFrame:
     """Add ``name``: the VARIANT of column ``text`` parsed as exactly one JSON document, NULL
     when malformed. Each row's text is parsed once by the JVM (and, for the rare rows the JVM
-    rejects, once more by the permissive helper)."""
+    rejects, once more by the permissive helper). With ``mark``, also add a boolean column of
+    that name, true for rows parsed by the permissive helper (their non-finite numbers read
+    as null in the VARIANT)."""
     raw = F.col(text)
     staged = _once(df, F.try_parse_json(F.concat(F.lit("["), raw, F.lit(",0]"))), "_wrapped")
     wrapped = F.col("_wrapped")
@@ -103,7 +107,10 @@ def with_json_document(df: DataFrame, text: str, name: str = "doc") -> DataFrame
     rejected = wrapped.isNull()
     lenient = _lenient_reencode_udf()(F.when(rejected, raw))
     doc = F.when(rejected, F.try_parse_json(lenient)).otherwise(strict_doc)
-    return _once(staged, doc, name).drop("_wrapped")
+    parsed = _once(staged, doc, name)
+    if mark:
+        parsed = parsed.withColumn(mark, rejected & F.col(name).isNotNull())
+    return parsed.drop("_wrapped")
 
 
 def json_type(doc: Column, path: str) -> Column:

@@ -82,6 +82,46 @@ def json_literal(value: Column) -> Column:
     )
 
 
+def _field_dumps_udf(field: str):
+    @pandas_udf("string")
+    def field_json_dumps(lines: pd.Series) -> pd.Series:
+        import json
+
+        def one(line):
+            if line is None:
+                return None
+            try:
+                return json.dumps(json.loads(line)[field])
+            except (ValueError, KeyError, TypeError, RecursionError):
+                return None
+
+        out = pd.Series([None] * len(lines), index=lines.index, dtype=object)
+        present = lines.notna()
+        if present.any():
+            out[present] = lines[present].map(one)
+        return out
+
+    return field_json_dumps
+
+
+def field_payload(value: Column, raw: Column, field: str) -> Column:
+    """ASCII JSON text of a top-level ``field`` of a parsed line, with ``json.dumps``'s form.
+
+    Strings, JSON null and integers are rendered in the JVM from the parsed VARIANT
+    ``value``. Where ``raw`` is given (the caller passes it only for rare rows: arrays,
+    objects, booleans, fractions, lines with non-finite numbers) the value is re-encoded from
+    the raw line by a small Python helper, so that ``1.0`` stays ``1.0`` and ``NaN`` stays
+    ``NaN``; all other rows pass NULL to it.
+    """
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(raw.isNotNull(), _field_dumps_udf(field)(raw))
+        .when(kind == "STRING", ascii_json_string(F.try_variant_get(value, "$", "string")))
+        .when(kind == "VOID", F.lit("null"))
+        .when(kind == "BIGINT", F.try_variant_get(value, "$", "string"))
+    )
+
+
 def utf8_bytes(text: Column | str) -> Column:
     """UTF-8 bytes of a string column."""
     text = F.col(text) if isinstance(text, str) else text

@@ -32,9 +32,10 @@ MISSING_TEXT = "missing_text"
 MALFORMED_JSON = "malformed_json"
 
 
-def with_document(lines: DataFrame, raw: str = "raw") -> DataFrame:
-    """Add ``doc``, the line parsed as one JSON document (VARIANT, NULL if malformed)."""
-    return with_json_document(lines, raw, "doc")
+def with_document(lines: DataFrame, raw: str = "raw", mark: str | None = None) -> DataFrame:
+    """Add ``doc``, the line parsed as one JSON document (VARIANT, NULL if malformed), and
+    with ``mark`` a flag for lines parsed by the permissive helper."""
+    return with_json_document(lines, raw, "doc", mark)
 
 
 def record_status(doc: Column) -> Column:
@@ -93,9 +94,18 @@ def status_lines(
     Output: ``line_id``, ``landed_at`` and the requested fields from :func:`status_fields`
     (``status_id`` always). Every status line counts, repeated deliveries included.
     """
-    parsed = with_document(lines.select("line_id", "landed_at", "raw"))
+    lenient = "text_raw" in fields
+    parsed = with_document(
+        lines.select("line_id", "landed_at", "raw"), mark="lenient" if lenient else None
+    )
     statuses = parsed.filter(is_status_line(F.col("doc"), require_user_id))
     available = status_fields(F.col("doc"))
+    if lenient:
+        # The raw line, kept only where the text is re-encoded from it: texts of rare kinds,
+        # and lines read by the permissive helper (whose NaN reads as null in the VARIANT).
+        text_kind = F.schema_of_variant(available["text_value"])
+        rare = ~text_kind.isin("STRING", "VOID", "BIGINT") | F.col("lenient")
+        available["text_raw"] = F.when(rare, F.col("raw"))
     wanted = ["status_id"] + [f for f in fields if f != "status_id"]
     return statuses.select("line_id", "landed_at", *[available[f].alias(f) for f in wanted])
 

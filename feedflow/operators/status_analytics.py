@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions import text as T
-from feedflow.functions.json_text import json_literal, strip_symbols
+from feedflow.functions.json_text import field_payload, json_literal, strip_symbols
 from feedflow.functions.timefmt import utc_date, utc_hour, whole_seconds_between
 
 # Tracking rules are configuration; more than this many would not be broadcast.
@@ -38,8 +38,10 @@ def flatten(current: DataFrame) -> DataFrame:
 
 
 def payloads(current: DataFrame) -> DataFrame:
-    """``status_id`` and the ASCII JSON payload of its text (``text_value``, a VARIANT)."""
-    return current.select("status_id", json_literal(F.col("text_value")).alias("payload"))
+    """``status_id`` and the ASCII JSON payload of its text (``text_value``, a VARIANT, with
+    ``text_raw``, the raw line for texts of rare kinds)."""
+    payload = field_payload(F.col("text_value"), F.col("text_raw"), "text")
+    return current.select("status_id", payload.alias("payload"))
 
 
 def keyword_matches(current: DataFrame, keywords: list[str]) -> DataFrame:

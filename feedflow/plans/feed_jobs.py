@@ -125,7 +125,7 @@ def statuses_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_payload_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ASCII JSON payload of every current status text."""
-    return A.payloads(_current(spark, tables_dir, ["text_value"]))
+    return A.payloads(_current(spark, tables_dir, ["text_value", "text_raw"]))
 
 
 def keyword_filter(

@@ -162,3 +162,19 @@ def test_white_space_includes_separator_controls(spark):
     roster = spark.createDataFrame([("a", "\x1fclerk \u3000"), ("b", "\x1c")], "first string, second string")
     got = {r.title: r.rows for r in TB.title_counts(roster).collect()}
     assert got == {"CLERK": 1, None: 1}
+
+
+def test_payload_of_rare_text_kinds(spark):
+    from feedflow.operators import records as R
+    from feedflow.operators import status_analytics as A
+
+    # Status lines made up for the test, one per kind of text value.
+    texts = ['["a", 1.0, true]', "1.5", "NaN", "12", "null", '"caf\\u00e9"', '{"k": [2.0]}']
+    lines = spark.createDataFrame(
+        [(i, i, f'{{"id": {i}, "user": {{}}, "text": {t}}}') for i, t in enumerate(texts)],
+        "line_id long, landed_at long, raw string",
+    ).selectExpr("line_id", "timestamp_seconds(landed_at) AS landed_at", "raw")
+    current = R.current_statuses(lines, ["text_value", "text_raw"])
+    got = dict(A.payloads(current).collect())
+    for i, t in enumerate(texts):
+        assert got[i] == json.dumps(json.loads(t)), t
