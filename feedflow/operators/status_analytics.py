@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions import text as T
-from feedflow.functions.json_text import field_payload, json_literal, strip_symbols
+from feedflow.functions.json_text import ascii_json_string, field_payload, strip_symbols
 from feedflow.functions.timefmt import utc_date, utc_hour, whole_seconds_between
 
 # Tracking rules are configuration; more than this many would not be broadcast.
@@ -288,7 +288,7 @@ def stratified_sample(current: DataFrame, fraction: float, seed: int) -> DataFra
 def payload_length_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per language: statuses with string text and approximate p50/p90/p99 payload length."""
     lengths = current.filter(F.col("text").isNotNull()).select(
-        "lang", F.length(json_literal(F.col("text_value"))).alias("length")
+        "lang", F.length(ascii_json_string(F.col("text"))).alias("length")
     )
     q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
     return lengths.groupBy("lang").agg(F.count(F.lit(1)).alias("statuses"), q.alias("q")).select(

@@ -226,7 +226,7 @@ def status_sample_by_language(
 
 def payload_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate payload length percentiles per language."""
-    return A.payload_length_quantiles(_current(spark, tables_dir, ["text", "text_value", "lang"]))
+    return A.payload_length_quantiles(_current(spark, tables_dir, ["text", "lang"]))
 
 
 # -- status graphs -------------------------------------------------------------------------
