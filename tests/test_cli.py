@@ -43,3 +43,33 @@ def test_track_command_archives_and_quarantines(spark, tables):
     quarantined = spark.read.json(f"{work}/quarantine").count()
     lines = B.load(t, "feed_lines")
     assert quarantined == len(lines) - sum(want.values())
+
+
+def test_enrich_and_ingest_commands_on_topic_folders(spark, tables):
+    import shutil
+
+    from feedflow.sources.topic import DirectoryTopics
+    from feedflow.streaming.topic_streams import read_archive
+
+    t = tables("sf0.01")
+    topics = tempfile.mkdtemp(prefix="topics-")
+    shutil.copy(os.path.join(t, "topic_records.parquet"), topics)
+    work = tempfile.mkdtemp(prefix="enrich-")
+    main([
+        "enrich", "--topics", topics, "--topic", "iot_topic", "--starting", "earliest",
+        "--archive", f"{work}/archive", "--checkpoint", f"{work}/cp", "--once",
+    ])
+    archived = Counter(tuple(r) for r in read_archive(spark, f"{work}/archive").collect())
+    assert archived == Counter(B.archive_readback_committed(t))
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land_text(landing, t)
+    out_topics = tempfile.mkdtemp(prefix="out-")
+    main([
+        "ingest", "--landing", landing, "--text", "--topics", out_topics, "--topic", "iot_topic",
+        "--quarantine", f"{work}/q", "--checkpoint", f"{work}/cp2", "--once",
+    ])
+    published = DirectoryTopics(out_topics).read(spark, "iot_topic")
+    got = Counter(r.value for r in published.collect())
+    assert got == Counter(v for _, v in B.feed_ingest_to_topic(t))
+    assert published.filter("key IS NOT NULL").count() == 0
