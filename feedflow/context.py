@@ -24,16 +24,21 @@ def work_root(spark: SparkSession) -> str:
     setting is an error, because executors cannot share a machine-local folder.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    master = spark.conf.get("spark.master", "")
     if not root:
-        master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} must name a shared folder when running on a cluster"
             )
         root = tempfile.mkdtemp(prefix="feedflow-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session checkpoints into spark.checkpoint.dir itself.
+        context = None
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -63,8 +68,13 @@ def spread(df):
     the per-row text work alone; a round-robin repartition spreads it. Large inputs already
     have many more splits than cores and are returned untouched (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Remote (Spark Connect) sessions expose no partition counts; leave the scan as is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
