@@ -13,7 +13,7 @@ from feedflow.context import new_run_dir, read_table
 from feedflow.operators import topic_stats as S
 from feedflow.sources.topic import EARLIEST, LATEST, DirectoryTopics, table_topics
 from feedflow.streaming import topic_streams
-from feedflow.streaming.runner import drain
+from feedflow.streaming.runner import drain, start
 
 DEFAULT_TOPIC = "iot_topic"
 OUTPUT_TOPIC = "topic_output"
@@ -117,11 +117,19 @@ def enriched_republish_to_topic(
 def enriched_console_stream(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Print enriched records as JSON, one micro-batch at a time; the result is the rows
-    the stream printed."""
+    """Print enriched records as JSON, untruncated, one micro-batch every five seconds, until
+    everything available is printed; the result is the rows the stream printed."""
     run = new_run_dir(spark, "console")
     stream = table_topics(tables_dir).read_stream(spark, topic)
-    drain(topic_streams.console_enriched(stream, processing_time=None), f"{run}/checkpoint")
+    query = start(
+        topic_streams.console_enriched(stream), f"{run}/checkpoint", processing_time="5 seconds"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
     return S.enriched_json(table_topics(tables_dir).read(spark, topic)).select("value")
 
 

@@ -51,11 +51,11 @@ def relay_key_value(records: DataFrame, topics, topic: str) -> DataStreamWriter:
     return topics.publish_stream(topic_stats.key_value_strings(records).select("key", "value"), topic)
 
 
-def console_enriched(records: DataFrame, processing_time: str = "5 seconds") -> DataStreamWriter:
-    """Print enriched records as one JSON column, untruncated, every ``processing_time``."""
+def console_enriched(records: DataFrame) -> DataStreamWriter:
+    """Print enriched records as one JSON column, untruncated; start it with a trigger
+    interval (``runner.start(writer, checkpoint, processing_time="5 seconds")``)."""
     values = topic_stats.enriched_json(records).select("value")
-    writer = values.writeStream.format("console").outputMode("append").option("truncate", False)
-    return writer.trigger(processingTime=processing_time) if processing_time else writer
+    return values.writeStream.format("console").outputMode("append").option("truncate", False)
 
 
 def archive_by_day(records: DataFrame, table_dir: str) -> DataStreamWriter:

@@ -60,8 +60,7 @@ def test_topic_folder_round_trip_and_console_sink(spark):
     stream = topics.read_stream(spark, "iot_topic")
     with contextlib.redirect_stdout(out):
         query = start(
-            TS.console_enriched(stream, processing_time="1 second"),
-            tempfile.mkdtemp(prefix="cp-"),
+            TS.console_enriched(stream), tempfile.mkdtemp(prefix="cp-"), processing_time="1 second"
         )
         query.processAllAvailable()
         query.stop()
