@@ -73,3 +73,17 @@ def test_enrich_and_ingest_commands_on_topic_folders(spark, tables):
     got = Counter(r.value for r in published.collect())
     assert got == Counter(v for _, v in B.feed_ingest_to_topic(t))
     assert published.filter("key IS NOT NULL").count() == 0
+
+
+def test_backfill_rerun_replaces_only_its_dates(spark, tables):
+    from feedflow.plans.stream_jobs import feed_backfill_to_archive
+
+    t = tables("sf0.01")
+    archive = os.path.join(tempfile.mkdtemp(prefix="backfill-"), "archive")
+    feed_backfill_to_archive(spark, t, "2026-11-01", "2026-12-11", archive_dir=archive)
+    feed_backfill_to_archive(spark, t, "2026-11-10", "2026-11-12", archive_dir=archive)
+    stored = spark.read.schema(
+        "line_id bigint, word_length int, replaced string, landing_date date"
+    ).json(archive)
+    got = Counter((r.line_id, r.word_length, r.replaced) for r in stored.collect())
+    assert got == Counter(B.feed_backfill_to_archive(t))
