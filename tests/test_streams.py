@@ -126,3 +126,23 @@ def test_watermark_drops_only_late_statuses(spark, tables, landing):
     assert got and all(h in unlimited and n <= unlimited[h] for h, n in got.items())
     # Late statuses exist in the feed, so something is dropped.
     assert sum(got.values()) < sum(unlimited.values())
+
+
+def test_day_partitioned_topic_archive_survives_restart(spark, tables):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    records = os.path.join(tables("sf0.01"), "topic_records.parquet")
+    keys = [("partition", "ascending"), ("offset", "ascending")]
+    checkpoint = tempfile.mkdtemp(prefix="cp-")
+    table = os.path.join(tempfile.mkdtemp(prefix="t-"), "table")
+    for first, last in ((0, 2), (2, CHUNKS)):
+        _stage(records, keys, folder, first, last)
+        stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(folder)
+        drain(TS.archive_by_day(stream.filter("topic = 'iot_topic'"), table), checkpoint)
+    landed = spark.read.parquet(table)
+    got = [(r.topic, r.partition, r.offset, r.day) for r in landed.collect()]
+    want = [
+        (r["topic"], r["partition"], r["offset"], r["timestamp"].astimezone(B.UTC).date())
+        for r in B.load(tables("sf0.01"), "topic_records")
+        if r["topic"] == "iot_topic"
+    ]
+    assert_same(got, want)
