@@ -146,3 +146,21 @@ def test_day_partitioned_topic_archive_survives_restart(spark, tables):
         if r["topic"] == "iot_topic"
     ]
     assert_same(got, want)
+
+
+def test_relay_to_topic_folder_survives_restart(spark, tables):
+    from feedflow.sources.topic import DirectoryTopics
+
+    folder = tempfile.mkdtemp(prefix="topic-")
+    records = os.path.join(tables("sf0.01"), "topic_records.parquet")
+    keys = [("partition", "ascending"), ("offset", "ascending")]
+    checkpoint = tempfile.mkdtemp(prefix="cp-")
+    target = DirectoryTopics(os.path.join(tempfile.mkdtemp(prefix="out-"), "topics"))
+    for first, last in ((0, 2), (2, CHUNKS)):
+        _stage(records, keys, folder, first, last)
+        stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(folder)
+        drain(TS.relay_key_value(stream.filter("topic = 'iot_topic'"), target, "topic_output"), checkpoint)
+    got = [(r.key, r.value) for r in target.read(spark, "topic_output").collect()]
+    want = [(k.encode() if k is not None else None, v.encode() if v is not None else None)
+            for _, _, _, k, v in B.topic_relay_key_value(tables("sf0.01"))]
+    assert_same(got, want)
