@@ -67,7 +67,9 @@ def json_literal(value: Column) -> Column:
     Strings use :func:`ascii_json_string`, JSON null is ``null`` and integers are their
     digits, all in the JVM. Arrays, objects, booleans and fractional numbers (rare in a
     text field) are rendered by a small Python helper that re-encodes the compact JSON with
-    ``', '`` and ``': '`` separators. A missing value (SQL NULL) stays NULL.
+    ``', '`` and ``': '`` separators. A missing value (SQL NULL) stays NULL. The VARIANT has
+    already normalised numbers (``1.0`` reads as ``1``); :func:`field_payload` re-encodes from
+    the raw line when the exact form matters.
     """
     kind = F.schema_of_variant(value)
     scalar_string = F.try_variant_get(value, "$", "string")
