@@ -123,3 +123,21 @@ def test_profile_table_is_upserted_on_each_run(spark, tables):
     second = feed_jobs.account_latest_profile(spark, folder, table_dir).collect()
     assert_same(first, B.account_latest_profile(folder))
     assert_same(second, B.account_latest_profile(folder))
+
+
+def test_table_describe_lists_every_column_in_order(spark, tables):
+    import pyarrow.parquet as pq
+
+    from feedflow.plans import table_jobs
+
+    folder = tables("sf0.01")
+    rows = table_jobs.table_describe(spark, folder).collect()
+    for name in table_jobs.DESCRIBED_TABLES:
+        stored = pq.read_schema(f"{folder}/{name}.parquet").names
+        listed = sorted((r.position, r.col_name) for r in rows if r.table_name == name)
+        assert [c for _, c in listed] == stored
+        assert [p for p, _ in listed] == list(range(1, len(stored) + 1))
+    types = {(r.table_name, r.col_name): r.data_type for r in rows}
+    assert types[("feed_lines", "landed_at")] == "timestamp"
+    assert types[("track_rules", "languages")] == "array<string>"
+    assert types[("topic_records", "value")] == "binary"
