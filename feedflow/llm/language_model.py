@@ -91,54 +91,43 @@ class Automaton:
         seen = code[single]
         self.symbol[seen] = np.arange(1, len(seen) + 1)  # 0: any byte never seen
         width = len(seen) + 1
-        counts = np.zeros(width)
+        counts = np.zeros(width, np.float32)
         counts[1:] = n[single]
-        # The root: half a count for each of the 256 bytes.
-        root = (counts + 0.5) / (counts.sum() + 128)
         unseen = 256 - len(seen)
-        weights, following = [root[None]], [np.zeros((1, width), np.int64)]
-        states = {0: (np.array([0]), np.array([0]))}  # length: sorted codes, numbers
-        total = 1
-        for length in range(1, ORDER):
-            contexts = np.sort(code[order == length])
-            # Contexts that read over a text's start hold zero bytes at the top; they stay unused.
-            states[length] = contexts, np.arange(total, total + len(contexts))
-            total += len(contexts)
+        # By length of context: the sorted codes and the number of the first state.
+        states = [(np.array([0]), 0)]
         for length in range(1, ORDER):
-            contexts, numbers = states[length]
-            if not len(contexts):
-                continue
-            shorter = self._find(states[length - 1], contexts & ((1 << 8 * (length - 1)) - 1))
-            base = numbers[0]
-            arcs = order == length + 1
-            source = self._find(states[length], code[arcs] >> 8) - base
-            byte = self.symbol[code[arcs] & 255]
-            usable = source >= 0
-            source, byte, times = source[usable], byte[usable], n[arcs][usable].astype(float)
-            explicit = np.zeros((len(contexts), width), np.float64)
-            explicit[source, byte] = times
-            context_count = np.maximum(
-                n[order == length][np.argsort(code[order == length])], explicit.sum(1)
-            )
-            # Absolute discounting; what the arcs leave goes to the bytes without an arc, in
-            # the proportions of the shorter context: the weight of the failure arc.
-            own = np.maximum(explicit - DISCOUNT, 0) / context_count[:, None]
-            lower = np.concatenate(weights)[shorter]
-            without_arc = np.where(own > 0, 0, lower)
-            failure = (1 - own.sum(1)) / (without_arc[:, 1:].sum(1) + unseen * without_arc[:, 0])
-            weights.append(own + failure[:, None] * without_arc)
-        for length in range(ORDER):
-            contexts, numbers = states[length]
-            if length:
+            known, first = states[-1]
+            states.append((np.sort(code[order == length]), first + len(known)))
+        total = states[-1][1] + len(states[-1][0])
+        chance = np.zeros((total, width), np.float32)
+        self.next = np.zeros((total, width), np.int32)
+        # The root: half a count for each of the 256 bytes.
+        chance[0] = (counts + 0.5) / (counts.sum() + 128)
+        for length, (contexts, first) in enumerate(states):
+            own = slice(first, first + len(contexts))
+            if length and len(contexts):
                 shorter = self._find(states[length - 1], contexts & ((1 << 8 * (length - 1)) - 1))
-                following.append(np.concatenate(following)[shorter])
-            if length + 1 < ORDER and len(contexts):
-                longer, longer_numbers = states[length + 1]
-                source = self._find(states[length], longer >> 8) - numbers[0]
-                known = source >= 0
-                following[-1][source[known], self.symbol[longer[known] & 255]] = longer_numbers[known]
-        self.next = np.concatenate(following).astype(np.int32)
-        self.log = np.log10(np.concatenate(weights)).astype(np.float32)
+                self.next[own] = self.next[shorter]
+                arcs = order == length + 1
+                source = self._find(states[length], code[arcs] >> 8) - first
+                byte, usable = self.symbol[code[arcs] & 255], source >= 0
+                explicit = np.zeros((len(contexts), width), np.float32)
+                explicit[source[usable], byte[usable]] = n[arcs][usable]
+                uses = n[order == length][np.argsort(code[order == length])]
+                uses = np.maximum(uses, explicit.sum(1))[:, None].astype(np.float32)
+                # Absolute discounting; what the arcs leave goes to the bytes without an arc, in
+                # the proportions of the shorter context: the weight of the failure arc.
+                explicit = np.maximum(explicit - np.float32(DISCOUNT), 0) / uses
+                lower = np.where(explicit > 0, np.float32(0), chance[shorter])
+                failure = (1 - explicit.sum(1)) / (lower[:, 1:].sum(1) + unseen * lower[:, 0])
+                chance[own] = explicit + failure[:, None] * lower
+            if length + 1 < ORDER:
+                longer, longer_first = states[length + 1]
+                source = self._find(states[length], longer >> 8)
+                known = np.flatnonzero(source >= 0)
+                self.next[source[known], self.symbol[longer[known] & 255]] = longer_first + known
+        self.log = np.log10(chance, out=chance)
         # A text begins anew after an end mark.
         if self.symbol[END]:
             self.next[:, self.symbol[END]] = self.next[0, self.symbol[END]]
@@ -147,11 +136,11 @@ class Automaton:
     @staticmethod
     def _find(states, codes: np.ndarray) -> np.ndarray:
         """Numbers of the states with these codes; -1 where there is none."""
-        known, numbers = states
+        known, first = states
         if not len(known):
             return np.full(len(codes), -1)
         at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-        return np.where(known[at] == codes, numbers[at], -1)
+        return np.where(known[at] == codes, first + at, -1)
 
     def walk(self, data: np.ndarray) -> np.ndarray:
         """Log-probability of every byte after the first end mark.
