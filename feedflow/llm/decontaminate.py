@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ SAMPLED = 5
 MOST_REPEATS = 12
 RECALL = 0.98
 ITEMS_AT_ONCE = 20_000
+HASH_BITS = 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,12 +75,12 @@ class LeakIndex:
 
     def _laid_out(self, split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all texts, each followed by blanks that end every run; texts' starts."""
-        sizes = np.fromiter((len(w) + STEPS for w in split), np.int64, len(split))
-        starts = np.cumsum(sizes) - sizes
-        symbol, blanks = self.symbols.get, [0] * STEPS
-        laid = np.fromiter(
-            (s for words in split for s in [*[symbol(w, 0) for w in words], *blanks]),
-            np.int32, int(sizes.sum()),
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        starts = np.cumsum(counts + STEPS) - counts - STEPS
+        found = map(self.symbols.get, chain.from_iterable(split), repeat(0))
+        laid = np.zeros(int((counts + STEPS).sum()), np.int32)
+        laid[np.arange(counts.sum()) + np.repeat(np.arange(len(split)) * STEPS, counts)] = (
+            np.fromiter(found, np.int32, int(counts.sum()))
         )
         return laid, starts
 
@@ -106,7 +108,9 @@ class LeakIndex:
                 key, owner, place, at, ends = (x[~over] for x in (key, owner, place, at, ends))
                 key = (key + laid[at].astype(np.uint64)) * MIX
                 key ^= key >> np.uint64(31)
-                going.append(np.unique(key))
+                seen = np.zeros(1 << HASH_BITS, bool)
+                seen[key >> np.uint64(64 - HASH_BITS)] = True
+                going.append(seen)
             at = at + bits[step, laid[at]] if len(at) else at
         complete.append((key, owner, place))
         self.repeats.append((bits, sampled, going, [self._sorted(*c) for c in complete]))
@@ -142,13 +146,8 @@ class LeakIndex:
                         report(key, first, complete[level])
                     key = (key + laid[at].astype(np.uint64)) * MIX
                     key ^= key >> np.uint64(31)
-                    known = going[level]
-                    if not len(known):
-                        key = key[:0]
-                        first = at = at[:0]
-                        break
-                    near = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                    kept = known[near] == key
+                    # Blanks and words of no item end a run; most others end by the hash table.
+                    kept = going[level][key >> np.uint64(64 - HASH_BITS)] & (laid[at] > 0)
                     key, first, at = key[kept], first[kept], at[kept]
                     level += 1
                 at = at + bits[step, laid[at]]
