@@ -78,6 +78,19 @@ def main(argv: list[str] | None = None) -> None:
     enrich.add_argument("--archive", required=True)
     stream_options(enrich)
 
+    for command, does in (
+        ("console", "print enriched topic records as JSON"),
+        ("relay", "copy a topic's records to another topic, key and value as text"),
+        ("republish", "publish enriched records as JSON objects to another topic"),
+    ):
+        live = sub.add_parser(command, help=does)
+        topic_options(live)
+        live.add_argument("--topic", default="iot_topic")
+        live.add_argument("--starting", default="latest", help="latest, or earliest to backfill")
+        if command != "console":
+            live.add_argument("--to-topic", default="topic_output")
+        stream_options(live)
+
     track = sub.add_parser("track", help="landed feed straight to the archive (fused)")
     feed_options(track)
     track.add_argument("--archive", required=True)
@@ -110,6 +123,14 @@ def main(argv: list[str] | None = None) -> None:
         stream = _topics(args).read_stream(spark, args.topic, starting=args.starting)
         writer = TS.enrich_to_archive(stream, args.archive)
         _run(start(writer, args.checkpoint, args.once, args.interval))
+    elif args.command in ("console", "relay", "republish"):
+        stream = _topics(args).read_stream(spark, args.topic, starting=args.starting)
+        if args.command == "console":
+            writer = TS.console_enriched(stream)
+        else:
+            copy = TS.relay_key_value if args.command == "relay" else TS.republish_enriched
+            writer = copy(stream, _topics(args), args.to_topic)
+        _run(start(writer, args.checkpoint, args.once, args.interval))
     elif args.command == "track":
         writer = FS.tracked_to_archive(
             _feed_stream(spark, args), args.archive, args.quarantine, args.keywords, args.languages

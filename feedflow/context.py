@@ -56,6 +56,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path by which a stream reads one Parquet table, stored as one file or as a folder.
+
+    A file stream takes a folder or a pattern, never a single file, so the last letter is
+    given as a pattern that only it matches."""
+    return os.path.join(tables_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table of the tables folder, spread over the cluster's cores."""
     return spread(spark.read.parquet(table_path(tables_dir, name)))

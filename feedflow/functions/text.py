@@ -19,7 +19,8 @@ WORD_CHAR = r"[\p{L}\p{N}_]"
 # which a Unicode-aware ``str.isspace`` also treats as space.
 WHITE_SPACE = r"[\s\x1c-\x1f]"
 
-LINK = r"https?://[^\s\x1c-\x1f]*"
+# A link ends at any white space, that outside ASCII included.
+LINK = r"https?://[^\p{IsWhite_Space}\x1c-\x1f]*"
 ZERO_WIDTH_SPACE = "\u200b"
 
 

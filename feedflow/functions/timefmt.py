@@ -40,10 +40,12 @@ def utc_hour(ts: Column) -> Column:
 
 
 def utc_trunc(ts: Column, unit: str) -> Column:
-    """Truncate an instant to a unit of the UTC calendar, as TIMESTAMP."""
-    wall = F.date_trunc(unit, _utc_wall_clock(ts)).cast("timestamp_ntz")
-    local_wall = F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall)
-    return local_wall.cast("timestamp")
+    """Start of the UTC ``MINUTE``, ``HOUR`` or ``DAY`` holding an instant, as TIMESTAMP.
+
+    Whole units are counted from the epoch, so clock changes of the session's zone play no part."""
+    width = {"MINUTE": 60, "HOUR": 3600, "DAY": 86400}[unit] * 1_000_000
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -101,7 +101,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         proposed = labels.join(neighbour_min, "node", "left").select(
             "node", F.least("label", F.coalesce("nbr_label", "label")).alias("label")
         )
-        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("label_label"))
+        # All members of a large component share a label, so each label is resolved once first.
+        hop = (
+            proposed.select("label").distinct()
+            .join(proposed.select(F.col("node").alias("label"), F.col("label").alias("label_label")),
+                  "label")
+        )
         shortcut = proposed.join(hop, "label", "left").select(
             "node", F.least("label", F.coalesce("label_label", "label")).alias("label")
         )
@@ -120,7 +125,6 @@ def pagerank(
     nodes: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Weighted PageRank to its fixed point: ``name`` and ``rank`` (ranks sum to 1).
 
@@ -150,7 +154,7 @@ def pagerank(
     ranks = _materialise(with_out.select("name", "has_out", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         incoming = (
             shares.join(ranks.select(F.col("name").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("name"))
@@ -173,6 +177,6 @@ def pagerank(
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(F.lit(0.0))),
         ).first()
         ranks = updated.drop("previous")
-        if change is not None and change < tolerance:
+        if change < tolerance:
             break
     return ranks.select("name", "rank")

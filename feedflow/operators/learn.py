@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedflow.context import checkpointed
 from feedflow.functions import text as T
 
 LANGUAGES = ("en", "es", "fr", "de", "pt", "th", "ja")
@@ -66,7 +67,8 @@ def identify_languages(current: DataFrame, model_dir: str) -> tuple[DataFrame, f
     The fitted pipeline is saved to ``model_dir``.
     """
     with_text = current.filter(F.col("text").isNotNull()).select("status_id", "text", "lang")
-    texts = _with_clean_text(with_text)
+    # Parsed once; training and scoring read the texts many times.
+    texts = _with_clean_text(checkpointed(with_text))
     known = texts.filter(F.col("lang").isin(list(LANGUAGES)))
     train = known.filter(~is_held_out(F.col("status_id")))
     if train.limit(1).count() == 0:
@@ -101,13 +103,19 @@ def majority_labels(labels: DataFrame) -> DataFrame:
 
 
 def relevance_pipeline(num_features: int = 1 << 18) -> Pipeline:
-    """Word and character n-gram logistic regression for topical relevance."""
+    """Logistic regression on which whole words a status holds, hashtags included.
+
+    Parts of words would blur a topic word with others that contain it. The penalty sets the
+    weights of most words to zero, as labels are few."""
+    words = f"""
+    SELECT *, array_distinct(regexp_extract_all(lower(text), '{T.WORD_CHAR}+', 0)) AS words
+    FROM __THIS__
+    """.replace("\\", "\\\\")
     return Pipeline(
         stages=[
-            SQLTransformer(statement=_char_grams_sql()),
-            HashingTF(inputCol="grams", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01),
+            SQLTransformer(statement=words),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True),
+            LogisticRegression(maxIter=50, regParam=0.03, elasticNetParam=0.7),
         ]
     )
 
@@ -120,7 +128,8 @@ def score_relevance(
     Returns (``status_id``, ``relevant_prob``) rows, the held-out accuracy and the number of
     held-out statuses. The fitted pipeline is saved to ``model_dir``.
     """
-    texts = _with_clean_text(current.filter(F.col("text").isNotNull()).select("status_id", "text"))
+    # Parsed once; training and scoring read the texts many times.
+    texts = checkpointed(current.filter(F.col("text").isNotNull()).select("status_id", "text"))
     labelled = texts.join(majority_labels(labels), "status_id")
     train = labelled.filter(~is_held_out(F.col("status_id")))
     if train.limit(1).count() == 0:

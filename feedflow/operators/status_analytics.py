@@ -86,8 +86,12 @@ def rule_matches(current: DataFrame, rules: DataFrame) -> DataFrame:
     """
     prepared = active_rules(rules).withColumn(
         "anchor", F.lower(F.regexp_extract(F.col("words")[0], rf"{T.WORD_CHAR}+", 0))
-    ).filter(F.col("anchor") != "")
-    small = prepared.count() <= MAX_BROADCAST_RULES
+    )
+    n_rules, n_signs = prepared.agg(F.count("*"), F.count_if(F.col("anchor") == "")).first()
+    small = n_rules <= MAX_BROADCAST_RULES
+    # Rules that begin with a sign or emoji have no such run; every text is held against them.
+    runs = F.regexp_extract_all("text", F.lit(rf"{T.WORD_CHAR}+"), 0)
+    runs = F.array_append(runs, F.lit("")) if n_signs else runs
     texts = current.filter(F.col("text").isNotNull()).select("status_id", "text", "lang")
     tokens = texts.select(
         "status_id",
@@ -95,7 +99,7 @@ def rule_matches(current: DataFrame, rules: DataFrame) -> DataFrame:
         "lang",
         F.explode(
             F.array_distinct(
-                F.transform(F.regexp_extract_all("text", F.lit(rf"{T.WORD_CHAR}+"), 0), F.lower)
+                F.transform(runs, F.lower)
             )
         ).alias("anchor"),
     )

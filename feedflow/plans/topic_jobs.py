@@ -13,7 +13,7 @@ from feedflow.context import new_run_dir, read_table
 from feedflow.operators import topic_stats as S
 from feedflow.sources.topic import EARLIEST, LATEST, DirectoryTopics, table_topics
 from feedflow.streaming import topic_streams
-from feedflow.streaming.runner import drain, start
+from feedflow.streaming.runner import drain, read_batches, start, write_batch
 
 DEFAULT_TOPIC = "iot_topic"
 OUTPUT_TOPIC = "topic_output"
@@ -90,28 +90,33 @@ def topic_offset_range_read(
 # -- streams ---------------------------------------------------------------------------------
 
 
+def _streamed(spark: SparkSession, run: str, rows: DataFrame, deliver) -> DataFrame:
+    """Run a stream over all available rows and return those it passed on."""
+    drain(topic_streams.recorded(rows, f"{run}/passed_on", deliver), f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/passed_on", rows.schema).drop("batch_id")
+
+
 def topic_enrich_to_archive(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Stream one topic into the enriched JSON Lines archive (checkpointed); the result is
-    the enriched record rows, identified by topic, partition and offset."""
+    the archived rows, identified by topic, partition and offset."""
     run = new_run_dir(spark, "enrich_archive")
-    stream = table_topics(tables_dir).read_stream(spark, topic)
-    drain(topic_streams.enrich_to_archive(stream, f"{run}/archive"), f"{run}/checkpoint")
-    return S.enriched(table_topics(tables_dir).read(spark, topic))
+    rows = S.enriched(table_topics(tables_dir).read_stream(spark, topic))
+    return _streamed(spark, run, rows, lambda batch, number: write_batch(
+        batch.select("word_length", "replaced"), f"{run}/archive", number, "json"))
 
 
 def enriched_republish_to_topic(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Republish enriched records as JSON objects to the output topic (checkpointed)."""
+    """Republish enriched records as JSON objects to the output topic (checkpointed); the
+    result is the published rows with the record each came from."""
     run = new_run_dir(spark, "republish")
-    out_topics = DirectoryTopics(f"{run}/topics")
-    stream = table_topics(tables_dir).read_stream(spark, topic)
-    drain(
-        topic_streams.republish_enriched(stream, out_topics, OUTPUT_TOPIC), f"{run}/checkpoint"
-    )
-    return S.enriched_json(table_topics(tables_dir).read(spark, topic))
+    target = DirectoryTopics(f"{run}/topics")
+    rows = S.enriched_json(table_topics(tables_dir).read_stream(spark, topic))
+    return _streamed(spark, run, rows, lambda batch, number: target.publish_batch(
+        batch.select(F.lit(None).cast("binary").alias("key"), "value"), OUTPUT_TOPIC, number))
 
 
 def enriched_console_stream(
@@ -120,28 +125,31 @@ def enriched_console_stream(
     """Print enriched records as JSON, untruncated, one micro-batch every five seconds, until
     everything available is printed; the result is the rows the stream printed."""
     run = new_run_dir(spark, "console")
-    stream = table_topics(tables_dir).read_stream(spark, topic)
-    query = start(
-        topic_streams.console_enriched(stream), f"{run}/checkpoint", processing_time="5 seconds"
+    rows = S.enriched_json(table_topics(tables_dir).read_stream(spark, topic)).select("value")
+    writer = topic_streams.recorded(
+        rows, f"{run}/printed",
+        lambda batch, _: batch.write.format("console").option("truncate", False).mode("append").save(),
     )
+    query = start(writer, f"{run}/checkpoint", processing_time="5 seconds")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
-    return S.enriched_json(table_topics(tables_dir).read(spark, topic)).select("value")
+    return read_batches(spark, f"{run}/printed", rows.schema).drop("batch_id")
 
 
 def topic_relay_key_value(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Relay records to the output topic with string key and value (checkpointed)."""
+    """Relay records to the output topic with string key and value (checkpointed); the result
+    is the relayed rows with the record each came from."""
     run = new_run_dir(spark, "relay")
-    out_topics = DirectoryTopics(f"{run}/topics")
-    stream = table_topics(tables_dir).read_stream(spark, topic)
-    drain(topic_streams.relay_key_value(stream, out_topics, OUTPUT_TOPIC), f"{run}/checkpoint")
-    return S.key_value_strings(table_topics(tables_dir).read(spark, topic))
+    target = DirectoryTopics(f"{run}/topics")
+    rows = S.key_value_strings(table_topics(tables_dir).read_stream(spark, topic))
+    return _streamed(spark, run, rows, lambda batch, number: target.publish_batch(
+        batch.select("key", "value"), OUTPUT_TOPIC, number))
 
 
 def topic_archive_parquet(

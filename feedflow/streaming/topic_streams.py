@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from feedflow.operators import topic_stats
+from feedflow.streaming.runner import write_batch
 
 ARCHIVE_SCHEMA = StructType(
     [StructField("word_length", IntegerType(), True), StructField("replaced", StringType(), True)]
@@ -67,3 +68,19 @@ def archive_by_day(records: DataFrame, table_dir: str) -> DataStreamWriter:
         .partitionBy("day")
         .option("path", table_dir)
     )
+
+
+def recorded(rows: DataFrame, manifest_dir: str, deliver) -> DataStreamWriter:
+    """Record every micro-batch of ``rows``, then hand the recorded rows to ``deliver``.
+
+    ``deliver(batch, batch_id)`` writes them to their destination. The record therefore holds
+    what the stream passed on, each batch once across restarts."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, manifest_dir, batch_id)
+        kept = batch.sparkSession.read.schema(batch.schema).parquet(
+            f"{manifest_dir}/batch_id={batch_id}"
+        )
+        deliver(kept, batch_id)
+
+    return rows.writeStream.foreachBatch(each_batch)

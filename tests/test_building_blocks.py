@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedflow.functions.json_text import enrich_payload, row_to_json, utf8_bytes
 from feedflow.functions.udfs import scalar_int_udf, scalar_string_udf
 from feedflow.operators import projections as P
-from feedflow.sources.topic import DirectoryTopics
+from feedflow.sources.topic import DirectoryTopics, table_topics
 from feedflow.streaming import topic_streams as TS
 from feedflow.streaming.runner import drain, start
 
@@ -68,7 +68,7 @@ def test_topic_folder_round_trip_and_console_sink(spark):
 
 
 def test_republish_writes_json_objects(spark, tables):
-    source = DirectoryTopics(tables("sf0.01"), glob="topic_records.parquet")
+    source = table_topics(tables("sf0.01"))
     target = DirectoryTopics(tempfile.mkdtemp(prefix="out-"))
     drain(
         TS.republish_enriched(source.read_stream(spark, "iot_topic"), target, "topic_output"),
@@ -92,7 +92,7 @@ def test_kafka_range_options():
 
 
 def test_offset_range_read_on_topic_folder(spark, tables):
-    source = DirectoryTopics(tables("sf0.01"), glob="topic_records.parquet")
+    source = table_topics(tables("sf0.01"))
     whole = source.read(spark, "iot_topic")
     part = source.read(spark, "iot_topic", {0: (5, 20), 3: (-2, -1)})
     want = whole.filter(
