@@ -32,6 +32,7 @@ DISCOUNT = 0.6
 END = 10  # newline, which never stands inside a word
 BLOCK_BITS = 12  # rows of a block: 4096
 LANE = 1024
+SLICE = 700_000  # bytes of text whose n-grams or words are held at a time
 
 
 def stream(split: list[list[bytes]]) -> np.ndarray:
@@ -62,11 +63,10 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(t or b"").translate(LOWER) for t in batch.column(0).to_pylist()]
-            for part in slices_by_size(found):
-                codes, n = np.unique(
-                    ngram_codes(stream([t.split() for t in found[part]])), return_counts=True
-                )
+            found = [t or b"" for t in batch.column(0).to_pylist()]
+            for part in slices_by_size(found, SLICE):
+                split = [t.translate(LOWER).split() for t in found[part]]
+                codes, n = np.unique(ngram_codes(stream(split)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
 
     longest = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -182,19 +182,22 @@ def block_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, Counter] = {}
-            for block, learn, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = (text or b"").translate(LOWER).split()
-                own = found.setdefault(block, Counter())
-                if learn:
-                    own.update(words)
-                else:
-                    for word in words:
-                        own[word] += 0
-            for block, own in found.items():
+            blocks, learn, texts = batch.columns
+            blocks = blocks.to_numpy()
+            borders = np.flatnonzero(np.diff(blocks)) + 1
+            # Rows of a block stand together; one block's words are held at a time.
+            for rows in np.split(np.arange(len(blocks)), borders):
+                own: Counter = Counter()
+                for row in rows.tolist():
+                    words = (texts[row].as_py() or b"").translate(LOWER).split()
+                    if learn[row].as_py():
+                        own.update(words)
+                    else:
+                        own.update(dict.fromkeys(words, 0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(own), pa.int64()),
-                     pa.array(map(_word_key, own), pa.int64()), pa.array(own.values(), pa.int64())],
+                    [pa.array(np.full(len(own), blocks[rows[0]] if len(rows) else 0, np.int64)),
+                     pa.array(np.fromiter(map(_word_key, own), np.int64, len(own))),
+                     pa.array(np.fromiter(own.values(), np.int64, len(own)))],
                     ["_block", "word", "n"],
                 )
 
@@ -239,10 +242,10 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
         known = asked["word"].to_numpy()
         order = np.argsort(known)
         known, uses = known[order], asked["uses"].to_numpy()[order]
-        held = [(t or b"").translate(LOWER) for t in own["_text"].to_pylist()]
+        held = [t or b"" for t in own["_text"].to_pylist()]
         out = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for part in slices_by_size(held):
-            split = [t.split() for t in held[part]]
+        for part in slices_by_size(held, SLICE):
+            split = [t.translate(LOWER).split() for t in held[part]]
             distinct, flat, counts = numbered_words(split)
             keys = np.fromiter(map(_word_key, distinct), np.int64, len(distinct))
             found = uses[np.searchsorted(known, keys)] if len(keys) else np.zeros(0, np.int64)
