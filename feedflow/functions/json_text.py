@@ -51,39 +51,6 @@ def _rewrite(token: Column) -> Column:
     )
 
 
-def _json_dumps_udf():
-    @pandas_udf("string")
-    def json_dumps_ascii(docs: pd.Series) -> pd.Series:
-        import json
-
-        return docs.map(lambda d: None if d is None else json.dumps(json.loads(d)))
-
-    return json_dumps_ascii
-
-
-def json_literal(value: Column) -> Column:
-    """ASCII JSON text of a VARIANT value, with ``json.dumps``'s default separators.
-
-    Strings use :func:`ascii_json_string`, JSON null is ``null`` and integers are their
-    digits, all in the JVM. Arrays, objects, booleans and fractional numbers (rare in a
-    text field) are rendered by a small Python helper that re-encodes the compact JSON with
-    ``', '`` and ``': '`` separators. A missing value (SQL NULL) stays NULL. The VARIANT has
-    already normalised numbers (``1.0`` reads as ``1``); :func:`field_payload` re-encodes from
-    the raw line when the exact form matters.
-    """
-    kind = F.schema_of_variant(value)
-    scalar_string = F.try_variant_get(value, "$", "string")
-    other = F.when(
-        kind.isNotNull() & ~kind.isin("STRING", "VOID", "BIGINT"), F.to_json(value)
-    )
-    return (
-        F.when(kind == "STRING", ascii_json_string(scalar_string))
-        .when(kind == "VOID", F.lit("null"))
-        .when(kind == "BIGINT", scalar_string)
-        .otherwise(_json_dumps_udf()(other))
-    )
-
-
 def _field_dumps_udf(field: str):
     @pandas_udf("string")
     def field_json_dumps(lines: pd.Series) -> pd.Series:

@@ -96,8 +96,3 @@ def link_hosts(text: Column | str) -> Column:
             F.regexp_extract(link, r"^https?://([^/?#:]*)", 1)
         ),
     )
-
-
-def lower_unicode(text: Column | str) -> Column:
-    """Lower case by Unicode rules."""
-    return F.lower(_as_col(text))

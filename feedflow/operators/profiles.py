@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedflow.context import checkpointed
 from feedflow.operators import ordered, records
 
 SEGMENT_SECONDS = 3600
@@ -23,21 +24,27 @@ def merge_newest(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     return records.current_versions(snapshot.unionByName(batch.select(*columns))).select(*columns)
 
 
-def upsert_by_key(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace the rows of ``table`` with the same ``key``; other rows of
-    ``table`` stay. One shuffle on the key (an anti-join), no per-row logic."""
-    kept = table.join(updates.select(key), key, "left_anti")
-    return updates.unionByName(kept.select(*updates.columns))
+def merge_profiles(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert profiles by ``user_id``: the row from the later status line wins, whichever run
+    brought it, so loading an older part of the feed again changes no newer profile.
+
+    ``statuses`` keeps the larger count, as every run counts over all lines it was given."""
+    profile = F.struct("screen_name", "followers_count", "as_of")
+    merged = table.unionByName(updates).groupBy("user_id").agg(
+        F.max_by(profile, "as_of").alias("p"), F.max("statuses").alias("statuses")
+    )
+    return merged.select("user_id", "p.*", "statuses").select(*table.columns)
 
 
 def latest_profiles(lines: DataFrame) -> DataFrame:
     """Per account: screen name and follower count of its latest status line (by created_at,
-    then landed_at, then line_id) and its number of distinct statuses."""
+    then landed_at, then line_id), that line's place in this order (``as_of``) and the number
+    of distinct statuses."""
     statuses = records.status_lines(
         lines, ["created_at", "user_id", "screen_name", "followers_count"], require_user_id=True
     )
     order = F.struct("created_at", "landed_at", "line_id")
-    latest = F.max_by(F.struct("screen_name", "followers_count"), order)
+    latest = F.max_by(F.struct("screen_name", "followers_count", order.alias("as_of")), order)
     return statuses.groupBy("user_id").agg(
         latest.alias("p"), F.countDistinct("status_id").alias("statuses")
     ).select(
@@ -45,43 +52,47 @@ def latest_profiles(lines: DataFrame) -> DataFrame:
         F.col("p.screen_name").alias("screen_name"),
         F.col("p.followers_count").alias("followers_count"),
         "statuses",
+        F.col("p.as_of").alias("as_of"),
     )
 
 
 def follower_history(lines: DataFrame) -> DataFrame:
     """Validity intervals of each account's follower count.
 
-    Lines are ordered by created_at, landed_at and line_id per account; each run of
-    consecutive equal counts becomes one interval from its first line's created_at to the
-    next run's start. A busy account's timeline is split into hourly segments (see
-    :mod:`feedflow.operators.ordered`), so no task holds a whole timeline.
+    Of an account's lines with the same created_at, the one with the latest landed_at (ties to
+    the larger line_id) counts. Each run of consecutive equal counts becomes one interval from
+    its first line's created_at to the next run's start. A busy account's timeline is split
+    into hourly segments (see :mod:`feedflow.operators.ordered`), so no task holds a whole
+    timeline.
     """
     statuses = records.status_lines(
         lines, ["created_at", "user_id", "followers_count"], require_user_id=True
     ).filter(F.col("followers_count").isNotNull() & F.col("created_at").isNotNull())
-    rows = statuses.select("user_id", "created_at", "landed_at", "line_id", "followers_count")
-    order = ["created_at", "landed_at", "line_id"]
+    # Parsed once; the ordered scans below read these narrow rows several times.
+    rows = checkpointed(
+        statuses.groupBy("user_id", "created_at").agg(
+            F.max_by("followers_count", F.struct("landed_at", "line_id")).alias("followers_count")
+        )
+    )
     segment = F.floor(F.unix_seconds("created_at") / SEGMENT_SECONDS)
     with_prev = ordered.previous_value(
-        rows, ["user_id"], segment, order, "followers_count", "prev_count"
+        rows, ["user_id"], segment, ["created_at"], "followers_count", "prev_count"
     )
     starts = with_prev.filter(
         F.col("prev_count").isNull() | (F.col("prev_count") != F.col("followers_count"))
-    ).select("user_id", "created_at", "landed_at", "line_id", "followers_count")
+    ).select("user_id", "created_at", "followers_count")
     # The next run's start: the previous start in reverse order.
     reverse = starts.select(
         "user_id",
         "created_at",
         "followers_count",
         (-F.unix_micros("created_at")).alias("r_created"),
-        (-F.unix_micros("landed_at")).alias("r_landed"),
-        (-F.col("line_id")).alias("r_line"),
     )
     with_next = ordered.previous_value(
         reverse,
         ["user_id"],
         F.floor(F.col("r_created") / F.lit(SEGMENT_SECONDS * 1_000_000)),
-        ["r_created", "r_landed", "r_line"],
+        ["r_created"],
         "created_at",
         "valid_to",
     )

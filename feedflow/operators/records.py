@@ -129,16 +129,6 @@ def current_statuses(lines: DataFrame, fields: list[str]) -> DataFrame:
     return current_versions(status_lines(lines, fields))
 
 
-def first_arrivals(status_rows: DataFrame) -> DataFrame:
-    """One row per ``status_id``: its first arriving line (earliest ``landed_at``, ties to the
-    smaller ``line_id``)."""
-    others = [c for c in status_rows.columns if c != "status_id"]
-    picked = status_rows.groupBy("status_id").agg(
-        F.min_by(F.struct(*others), F.struct("landed_at", "line_id")).alias("v")
-    )
-    return picked.select("status_id", *[F.col(f"v.{c}").alias(c) for c in others])
-
-
 def delete_notices(lines: DataFrame) -> DataFrame:
     """Delete notices: ``line_id``, ``landed_at`` and ``deleted_id`` (``delete.status.id``)."""
     parsed = with_document(lines.select("line_id", "landed_at", "raw"))

@@ -9,7 +9,7 @@ meet grouped aggregations with map-side partial aggregation, never a collect of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions import text as T
@@ -73,8 +73,10 @@ def active_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def rule_matches(current: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every (current status, active rule) pair where the rule's words all match the text as
+def rule_matches(
+    current: DataFrame, rules: DataFrame, key: str = "status_id", keep: list[str] | None = None
+) -> DataFrame:
+    """Every pair of a row of ``current`` (named by ``key``) and an active rule where the rule's words all match the text as
     whole words and the language passes the rule's list.
 
     A whole-word match of a word needs each letter/digit run of the word (the first is used)
@@ -82,7 +84,8 @@ def rule_matches(current: DataFrame, rules: DataFrame) -> DataFrame:
     lower-cased runs and equi-joined with the rules on that run, so only real candidates are
     formed; each candidate is then checked with the exact whole-word expressions. The rule
     table is normally a small configuration table and is broadcast after its row count is
-    checked; beyond the bound it is joined by a shuffle on the anchor word instead.
+    checked; beyond the bound it is joined by a shuffle of ids and anchor words, and only
+    candidates fetch their text.
     """
     prepared = active_rules(rules).withColumn(
         "anchor", F.lower(F.regexp_extract(F.col("words")[0], rf"{T.WORD_CHAR}+", 0))
@@ -92,25 +95,19 @@ def rule_matches(current: DataFrame, rules: DataFrame) -> DataFrame:
     # Rules that begin with a sign or emoji have no such run; every text is held against them.
     runs = F.regexp_extract_all("text", F.lit(rf"{T.WORD_CHAR}+"), 0)
     runs = F.array_append(runs, F.lit("")) if n_signs else runs
-    texts = current.filter(F.col("text").isNotNull()).select("status_id", "text", "lang")
-    tokens = texts.select(
-        "status_id",
-        "text",
-        "lang",
-        F.explode(
-            F.array_distinct(
-                F.transform(runs, F.lower)
-            )
-        ).alias("anchor"),
-    )
-    candidates = tokens.join(F.broadcast(prepared) if small else prepared, "anchor")
+    texts = current.filter(F.col("text").isNotNull()).select(key, "text", "lang")
+    anchors = F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("anchor")
+    if small:
+        candidates = texts.select("*", anchors).join(F.broadcast(prepared), "anchor")
+    else:
+        candidates = texts.select(key, anchors).join(prepared, "anchor").join(texts, key)
     all_words = F.forall(
         "words", lambda w: F.regexp_like(F.col("text"), T.whole_word_pattern_column(w))
     )
     lang_ok = F.col("langs").isNull() | F.coalesce(
         F.array_contains("langs", F.lower("lang")), F.lit(False)
     )
-    return candidates.filter(lang_ok & all_words).select("status_id", "rule_id", "keyword")
+    return candidates.filter(lang_ok & all_words).select(key, "rule_id", "keyword", *(keep or []))
 
 
 def rule_hit_rates(current: DataFrame, rules: DataFrame) -> DataFrame:
@@ -178,23 +175,41 @@ def hashtag_pairs(current: DataFrame) -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("statuses"))
 
 
+def _uses(statuses: DataFrame, items: Column, name: str, *keep: str) -> DataFrame:
+    """Each status's items: a row with ``uses`` 1 for every occurrence and one with
+    ``statuses`` 1 for every different item.
+
+    Distinct statuses are then a plain sum with partial aggregation, without a shuffle of every
+    (item, status) pair."""
+
+    def counted(values: Column, uses: int, in_status: int) -> Column:
+        return F.transform(
+            values,
+            lambda v: F.struct(
+                v.alias(name), F.lit(uses).alias("uses"), F.lit(in_status).alias("statuses")
+            ),
+        )
+
+    # The outer explode keeps the items from being worked out twice.
+    listed = statuses.select(*keep, F.explode(F.array(items)).alias("_items"))
+    both = F.concat(counted(F.col("_items"), 1, 0), counted(F.array_distinct("_items"), 0, 1))
+    return listed.select(*keep, F.inline(both))
+
+
 def word_frequencies(current: DataFrame) -> DataFrame:
     """Per language and word of cleaned text: occurrences and distinct statuses."""
-    words = current.filter(F.col("text").isNotNull()).select(
-        "status_id", "lang", F.explode(T.words(T.clean_text("text"))).alias("word")
-    )
+    texts = current.filter(F.col("text").isNotNull())
+    words = _uses(texts, T.words(T.clean_text("text")), "word", "lang")
     return words.groupBy("lang", "word").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.countDistinct("status_id").alias("statuses")
+        F.sum("uses").alias("occurrences"), F.sum("statuses").alias("statuses")
     )
 
 
 def url_host_counts(current: DataFrame) -> DataFrame:
     """Per link host: link occurrences and distinct statuses linking to it."""
-    hosts = current.filter(F.col("text").isNotNull()).select(
-        "status_id", F.explode(T.link_hosts("text")).alias("host")
-    )
+    hosts = _uses(current.filter(F.col("text").isNotNull()), T.link_hosts("text"), "host")
     return hosts.groupBy("host").agg(
-        F.count(F.lit(1)).alias("links"), F.countDistinct("status_id").alias("statuses")
+        F.sum("uses").alias("links"), F.sum("statuses").alias("statuses")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.context import new_run_dir, read_table
+from feedflow.context import checkpointed, new_run_dir, read_table
 from feedflow.operators import feed_quality as Q
 from feedflow.operators import graph
 from feedflow.operators import records
@@ -151,7 +151,8 @@ def track_rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_rule_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many statuses each active rule catches."""
     rules = read_table(spark, tables_dir, "track_rules")
-    return A.rule_hit_rates(_current(spark, tables_dir, ["text", "lang"]), rules)
+    # Parsed once; the statuses are counted and then matched.
+    return A.rule_hit_rates(checkpointed(_current(spark, tables_dir, ["text", "lang"])), rules)
 
 
 def symbol_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +215,8 @@ def hourly_tracked_volume(
 
 def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from each status to its replies within the feed."""
-    return A.reply_latency(_current(spark, tables_dir, ["created_at", "reply_to"]))
+    # Parsed once; replies and parents are both taken from these narrow rows.
+    return A.reply_latency(checkpointed(_current(spark, tables_dir, ["created_at", "reply_to"])))
 
 
 def status_sample_by_language(
@@ -267,10 +269,11 @@ def mention_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     mentioned = authors.filter(F.col("text").isNotNull()).select(
         "status_id", "src", F.explode(F.array_distinct(T.mentions("text"))).alias("dst")
     )
-    edges = (
+    # Written once: the ranks need the edges twice, and a status names each account once.
+    edges = checkpointed(
         mentioned.filter(F.col("src").isNotNull() & (F.col("src") != F.col("dst")))
         .groupBy("src", "dst")
-        .agg(F.countDistinct("status_id").cast("double").alias("weight"))
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
     )
     nodes = (
         authors.filter(F.col("src").isNotNull())
@@ -310,7 +313,8 @@ def status_upsert_merge(
     spark: SparkSession, tables_dir: str, cutoff: str = "2026-11-16 00:00:00"
 ) -> DataFrame:
     """Load statuses landed before ``cutoff`` (UTC) as a table keyed by status id, then merge
-    those landed at or after it; merging the later batch a second time changes nothing."""
+    those landed at or after it. The merge keeps each id's newest line, so merging the later
+    batch a second time would change nothing."""
     rows = records.status_lines(_feed(spark, tables_dir), ["followers_count"])
     rows = rows.select("status_id", "line_id", "landed_at", "followers_count")
     boundary = F.lit(f"{cutoff}Z").cast("timestamp")
@@ -320,9 +324,7 @@ def status_upsert_merge(
     first.write.parquet(f"{run}/v0")
     merged = P.merge_newest(spark.read.parquet(f"{run}/v0"), later)
     merged.write.parquet(f"{run}/v1")
-    again = P.merge_newest(spark.read.parquet(f"{run}/v1"), later)
-    again.write.parquet(f"{run}/v2")
-    return spark.read.parquet(f"{run}/v2")
+    return spark.read.parquet(f"{run}/v1")
 
 
 def account_latest_profile(
@@ -332,7 +334,8 @@ def account_latest_profile(
 
     The table is a folder of versions (``v=<n>``); each run reads the newest version, upserts
     this run's profiles into it and writes the next version, so readers never see a
-    half-written table. Without ``table_dir`` a fresh table is started.
+    half-written table. An older status line never replaces a newer profile. Without
+    ``table_dir`` a fresh table is started.
     """
     table_dir = table_dir or new_run_dir(spark, "account_profiles")
     profiles = P.latest_profiles(_feed(spark, tables_dir))
@@ -345,9 +348,9 @@ def account_latest_profile(
         merged, version = profiles, 0
     else:
         current = versions.filter(F.col("v") == latest).drop("v")
-        merged, version = P.upsert_by_key(current, profiles, "user_id"), latest + 1
+        merged, version = P.merge_profiles(current, profiles), latest + 1
     merged.write.parquet(f"{table_dir}/v={version}")
-    return spark.read.parquet(f"{table_dir}/v={version}")
+    return spark.read.parquet(f"{table_dir}/v={version}").drop("as_of")
 
 
 def account_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

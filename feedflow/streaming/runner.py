@@ -11,6 +11,8 @@ a failure rewrites exactly its own subfolder, so outputs hold every batch once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,19 +49,19 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet")
 
 
 def read_batches(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    fmt: str = "parquet",
-    before: int | None = None,
+    spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read the micro-batch subfolders written by :func:`write_batch`, optionally only those
-    of batches before ``before``. A folder with no batch yet reads as empty."""
+    """Read the micro-batch subfolders written by :func:`write_batch`, with their ``batch_id``.
+    A folder with no batch yet reads as empty."""
     full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
     try:
-        df = spark.read.format(fmt).schema(full).load(folder)
+        return spark.read.format(fmt).schema(full).load(folder)
     except AnalysisException:
         return spark.createDataFrame([], full)
-    if before is not None:
-        df = df.filter(df.batch_id < before)
-    return df
+
+
+def last_batch(written: DataFrame, before: int | None = None) -> int:
+    """The last micro-batch (of those ``before`` one) that a :func:`read_batches` result holds,
+    told from file paths alone; -1 if there is none."""
+    numbers = {int(re.search(r"batch_id=(\d+)", path)[1]) for path in written.inputFiles()}
+    return max((n for n in numbers if before is None or n < before), default=-1)

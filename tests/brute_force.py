@@ -570,9 +570,10 @@ def account_profile_changes(t):
         per[doc["user"]["id"]].append((c, row["landed_at"], row["line_id"], f))
     out = []
     for u, items in per.items():
-        items.sort()
+        # Of lines with one creation time, the last to land counts.
+        by_time = {c: f for c, _, _, f in sorted(items)}
         runs = []
-        for c, _, _, f in items:
+        for c, f in by_time.items():
             if not runs or runs[-1][1] != f:
                 runs.append((c, f))
         for i, (c, f) in enumerate(runs):
@@ -668,6 +669,41 @@ def tracked_feed_to_archive(t):
     return [(r["line_id"], len(p), p.replace('"', "")) for r, p in _accepted(t)]
 
 
+def rule_feed_to_archives(t):
+    out, rules = [], _rules(t)
+    for r in load(t, "feed_lines"):
+        ok, doc = parse(r["raw"])
+        text = text_of(doc) if ok and isinstance(doc, dict) else None
+        if text is None:
+            continue
+        lang = str_or_none(doc.get("lang"))
+        p = payload(text)
+        for rule_id, _, words, langs in rules:
+            passes = langs is None or (lang is not None and lang.lower() in langs)
+            if passes and all(matches(text, [w]) for w in words):
+                out.append((rule_id, r["line_id"], len(p), p.replace('"', "")))
+    return out
+
+
+def stream_late_row_drop(t, keywords=("iot",), period=timedelta(days=7)):
+    """Each period's lines arrive together; the watermark moves between periods."""
+    lines = load(t, "feed_lines")
+    first = min(r["landed_at"] for r in lines)
+    periods = defaultdict(list)
+    for row, doc in status_lines(lines):
+        text, ts = text_of(doc), created(doc)
+        if text is not None and ts is not None and matches(text, keywords):
+            periods[(row["landed_at"] - first) // period].append((ts, doc["id"]))
+    open_after, hours = None, defaultdict(set)
+    for _, arrived in sorted(periods.items()):
+        for ts, sid in arrived:
+            if open_after is None or hour_of(ts) + timedelta(hours=1) > open_after:
+                hours[hour_of(ts)].add(sid)
+        newest = max(ts for ts, _ in arrived) - timedelta(hours=1)
+        open_after = newest if open_after is None else max(open_after, newest)
+    return [(h, len(ids)) for h, ids in hours.items()]
+
+
 def feed_backfill_to_archive(t):
     return tracked_feed_to_archive(t)
 

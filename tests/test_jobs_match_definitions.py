@@ -52,6 +52,8 @@ JOBS = {
     "feed_ingest_to_topic": stream_jobs.feed_ingest_to_topic,
     "tracked_feed_to_archive": stream_jobs.tracked_feed_to_archive,
     "feed_backfill_to_archive": stream_jobs.feed_backfill_to_archive,
+    "rule_feed_to_archives": stream_jobs.rule_feed_to_archives,
+    "stream_late_row_drop": stream_jobs.stream_late_row_drop,
     "topic_payload_decode": topic_jobs.topic_payload_decode,
     "topic_partition_offsets": topic_jobs.topic_partition_offsets,
     "topic_offset_gaps": topic_jobs.topic_offset_gaps,

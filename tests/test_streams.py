@@ -72,15 +72,14 @@ def test_dedup_survives_restart_and_replay(spark, tables, landing, replay):
 
 def test_upsert_survives_restart_and_replay(spark, tables, landing):
     log = tempfile.mkdtemp(prefix="log-")
-    _run_twice(spark, landing, lambda s: FS.upsert_statuses(s, log), replay=True)
+    _run_twice(spark, landing, lambda s: FS.upsert_statuses(s, log, compact_every=2), replay=True)
+    assert os.listdir(os.path.join(log, "snapshots"))
     assert_same(FS.upserted_table(spark, log).collect(), B.stream_status_upsert(tables("sf0.01")))
 
 
 def test_running_counts_over_batches(spark, tables, landing):
-    firsts, counts = tempfile.mkdtemp(prefix="f-"), tempfile.mkdtemp(prefix="c-")
-    _run_twice(
-        spark, landing, lambda s: FS.hourly_keyword_counts(s, firsts, counts, ["iot"]), replay=True
-    )
+    counts = tempfile.mkdtemp(prefix="c-")
+    _run_twice(spark, landing, lambda s: FS.hourly_keyword_counts(s, counts, ["iot"]), replay=True)
     got = FS.hourly_counts_table(spark, counts).collect()
     assert_same(got, B.stream_hourly_keyword_counts(tables("sf0.01")))
 
@@ -110,22 +109,25 @@ def test_archive_readback_skips_uncommitted_files(spark, tables):
     assert_same(got.collect(), B.archive_readback_committed(tables("sf0.01")))
 
 
-def test_watermark_drops_only_late_statuses(spark, tables, landing):
-    out = os.path.join(tempfile.mkdtemp(prefix="late-"), "counts")
+def test_late_statuses_are_dropped(tables):
+    """The feed holds late statuses, so the watermark has something to drop."""
+    kept = dict(B.stream_late_row_drop(tables("sf0.01")))
+    every = dict(B.stream_hourly_keyword_counts(tables("sf0.01")))
+    assert sum(kept.values()) < sum(every.values())
 
-    def writer(stream):
-        counts = FS.hourly_counts_with_watermark(stream, ["iot"])
-        return counts.writeStream.format("parquet").outputMode("append").option("path", out)
 
-    _run_twice(spark, landing, writer)
-    got = {r.hour: r.statuses for r in spark.read.schema("hour timestamp, statuses bigint").parquet(out).collect()}
-    unlimited = dict(B.stream_hourly_keyword_counts(tables("sf0.01")))
-    unlimited = {h.replace(tzinfo=None): n for h, n in unlimited.items()}
-    got = {h.astimezone(B.UTC).replace(tzinfo=None): n for h, n in got.items()}
-    # Every emitted hour is a real hour and never counts more than all its statuses.
-    assert got and all(h in unlimited and n <= unlimited[h] for h, n in got.items())
-    # Late statuses exist in the feed, so something is dropped.
-    assert sum(got.values()) < sum(unlimited.values())
+def test_rule_archives_survive_restart_and_replay(spark, tables, landing):
+    rules = spark.read.parquet(os.path.join(tables("sf0.01"), "track_rules.parquet"))
+    archives, manifest = tempfile.mkdtemp(prefix="rules-"), tempfile.mkdtemp(prefix="m-")
+    _run_twice(
+        spark, landing, lambda s: FS.rules_to_archives(s, rules, archives, manifest), replay=True
+    )
+    archived = spark.read.schema(
+        "word_length int, replaced string, rule_id bigint, batch_id bigint"
+    ).json(archives)
+    want = B.rule_feed_to_archives(tables("sf0.01"))
+    got = archived.select("rule_id", "word_length", "replaced").collect()
+    assert_same(got, [(rule, n, text) for rule, _, n, text in want])
 
 
 def test_day_partitioned_topic_archive_survives_restart(spark, tables):
