@@ -4,7 +4,9 @@
     python -m feedflow enrich    --topics DIR|--kafka HOSTS --archive DIR --checkpoint DIR
     python -m feedflow track     --landing DIR --archive DIR --quarantine DIR --checkpoint DIR
     python -m feedflow backfill  --tables DIR --archive DIR --from-date D --to-date D
+    python -m feedflow track-rules --landing DIR --rules TABLE --archive DIR --manifest DIR --checkpoint DIR
     python -m feedflow load-table --tables DIR --table NAME --path DIR
+    python -m feedflow load-json  --json DIR --table NAME --path DIR
 
 Every literal of the jobs (keywords, languages, topic names, folders, trigger interval) is a
 parameter. Streams run until stopped, or with ``--once`` over what is available and exit.
@@ -19,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from feedflow.operators import tables as TB
+from feedflow.sources.json_files import read_json_lines
 from feedflow.sources.topic import DirectoryTopics, KafkaTopics
 from feedflow.streaming import feed_streams as FS
 from feedflow.streaming import topic_streams as TS
@@ -97,6 +100,15 @@ def main(argv: list[str] | None = None) -> None:
     track.add_argument("--quarantine", required=True)
     stream_options(track)
 
+    rules = sub.add_parser("track-rules", help="landed feed to one archive per tracking rule")
+    rules.add_argument("--landing", required=True)
+    rules.add_argument("--text", action="store_true", help="landed files are JSON Lines text")
+    rules.add_argument("--max-files", type=int, default=None)
+    rules.add_argument("--rules", required=True, help="Parquet table of tracking rules")
+    rules.add_argument("--archive", required=True)
+    rules.add_argument("--manifest", required=True, help="folder for the rule and line of each row")
+    stream_options(rules)
+
     backfill = sub.add_parser("backfill", help="rerun the end-to-end job for landing dates")
     backfill.add_argument("--tables", required=True)
     backfill.add_argument("--archive", required=True)
@@ -110,6 +122,11 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--table", required=True)
     load.add_argument("--path", required=True)
 
+    load_json = sub.add_parser("load-json", help="replace the table's rows with those of JSON files")
+    load_json.add_argument("--json", required=True, help="folder of JSON Lines files")
+    load_json.add_argument("--table", required=True)
+    load_json.add_argument("--path", help="where to create the table if it does not exist")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"feedflow-{args.command}").getOrCreate()
 
@@ -136,6 +153,11 @@ def main(argv: list[str] | None = None) -> None:
             _feed_stream(spark, args), args.archive, args.quarantine, args.keywords, args.languages
         )
         _run(start(writer, args.checkpoint, args.once, args.interval))
+    elif args.command == "track-rules":
+        writer = FS.rules_to_archives(
+            _feed_stream(spark, args), spark.read.parquet(args.rules), args.archive, args.manifest
+        )
+        _run(start(writer, args.checkpoint, args.once, args.interval))
     elif args.command == "backfill":
         from feedflow.plans.stream_jobs import feed_backfill_to_archive
 
@@ -149,6 +171,12 @@ def main(argv: list[str] | None = None) -> None:
         TB.create_table(spark, args.table, args.path)
         TB.append_by_name(read_table(spark, args.tables, "roster_rows"), args.table)
         TB.print_preview_and_schema(spark.table(args.table))
+    elif args.command == "load-json":
+        rows = read_json_lines(spark, args.json, recursive=True)
+        TB.print_preview_and_schema(rows)
+        if not spark.catalog.tableExists(args.table):
+            TB.create_table(spark, args.table, args.path, source="orc")
+        TB.overwrite_by_position(rows.select(*sorted(rows.columns)), args.table)
 
 
 if __name__ == "__main__":

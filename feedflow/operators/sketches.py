@@ -1,68 +1,30 @@
-"""Bounded-memory summaries: heavy hitters with mergeable Misra-Gries summaries.
-
-Each task summarises its own rows in at most ``2k`` counters (Misra-Gries with batched
-decrements: when the counters overflow, the (k+1)-th largest count is taken off all of
-them). A summary undercounts any item by at most ``n / (k + 1)`` for the task's ``n`` rows,
-so adding the summaries of all tasks - a plain grouped sum in Spark - undercounts by at most
-``T / (k + 1)`` over the total ``T``. Memory per task is ``2k`` counters whatever the data;
-the merged candidate set is at most ``2k`` rows per task and is aggregated like any other
-grouped sum.
-"""
+"""Bounded-memory summaries of the feed: heavy hitters from mergeable item sketches."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.context import checkpointed
-
-
-def _summary_fn(column: str, k: int):
-    def summarise(batches):
-        counters: dict = {}
-        total = 0
-        for batch in batches:
-            for item in batch[column]:
-                if item is None:
-                    continue
-                total += 1
-                counters[item] = counters.get(item, 0) + 1
-                if len(counters) > 2 * k:
-                    # Subtract the (k+1)-th largest count from every counter: the total taken
-                    # off is at least (k+1) times it, so each item loses at most n / (k+1).
-                    cut = sorted(counters.values(), reverse=True)[k]
-                    counters = {i: c - cut for i, c in counters.items() if c > cut}
-        items = list(counters)
-        yield pd.DataFrame(
-            {
-                "item": items + [None],
-                "count": [counters[i] for i in items] + [0],
-                "total": [0] * len(items) + [total],
-            }
-        )
-
-    return summarise
+# More items than this cannot each hold the default share of all rows.
+MOST_REPORTED = 200
 
 
 def heavy_hitters(
-    items: DataFrame,
-    column: str,
-    report_share: float = 0.0075,
-    counters: int = 2000,
+    items: DataFrame, column: str, report_share: float = 0.0075, tracked: int = 10_000
 ) -> DataFrame:
     """Items estimated to make up at least ``report_share`` of all rows, with estimates.
 
-    With ``counters`` = 2000 the estimate is below the true count by less than 0.05% of the
-    total; reporting at 0.75% therefore finds every item of 1% or more and none under 0.5%.
+    Every task fills one sketch of at most ``tracked`` items, and only sketches are shuffled. An
+    estimate is off by less than 4 in ``tracked`` rows, 0.04% by default; reporting at 0.75%
+    therefore finds every item of 1% or more and none under 0.5%.
     """
-    summaries = items.select(column).mapInPandas(
-        _summary_fn(column, counters), "item string, count long, total long"
+    summary = items.filter(F.col(column).isNotNull()).agg(
+        F.call_function(
+            "approx_top_k", F.col(column), F.lit(MOST_REPORTED), F.lit(tracked)
+        ).alias("top"),
+        F.count(F.lit(1)).alias("total"),
     )
-    merged = checkpointed(
-        summaries.groupBy("item").agg(F.sum("count").alias("est"), F.sum("total").alias("t"))
+    found = summary.select("total", F.inline("top").alias("item", "est_count"))
+    return found.filter(F.col("est_count") >= F.lit(report_share) * F.col("total")).select(
+        F.col("item").alias(column), "est_count"
     )
-    total = merged.filter(F.col("item").isNull()).first()["t"] or 0
-    return merged.filter(
-        F.col("item").isNotNull() & (F.col("est") >= F.lit(report_share * total))
-    ).select(F.col("item").alias(column), F.col("est").alias("est_count"))

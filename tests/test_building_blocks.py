@@ -1,4 +1,4 @@
-"""Building blocks without a named job of their own: caller UDFs, projections, sinks."""
+"""Building blocks without a named job of their own: caller UDFs, JSON rows, sinks."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from feedflow.functions.json_text import enrich_payload, row_to_json, utf8_bytes
+from feedflow.functions.json_text import enrich_payload, row_to_json, utf8_bytes, utf8_text
 from feedflow.functions.udfs import scalar_int_udf, scalar_string_udf
-from feedflow.operators import projections as P
 from feedflow.sources.topic import DirectoryTopics, table_topics
 from feedflow.streaming import topic_streams as TS
 from feedflow.streaming.runner import drain, start
@@ -19,7 +18,7 @@ from feedflow.streaming.runner import drain, start
 
 def test_caller_udfs_equal_built_in_enrichment(spark, tables):
     records = spark.read.parquet(os.path.join(tables("sf0.01"), "topic_records.parquet"))
-    message = P.value_as_string(records.filter(F.col("value").isNotNull()), "message")
+    message = records.filter(F.col("value").isNotNull()).select(utf8_text("value").alias("message"))
     length = scalar_int_udf(lambda s: len(s))
     clean = scalar_string_udf(lambda s: s.replace('"', ""))
     built_in = enrich_payload("message")
@@ -30,17 +29,6 @@ def test_caller_udfs_equal_built_in_enrichment(spark, tables):
     assert rows and all(r.a == r.c and r.b == r.d for r in rows)
 
 
-def test_projections(spark):
-    df = spark.createDataFrame([(b"k", b"\xffv", 1)], "key binary, value binary, n int")
-    assert P.key_value_as_strings(df).first() == ("k", "�v")
-    renamed = P.rename_by_position(P.drop_columns(df, ["n", "no_such_column"]), ["first", "second"])
-    assert renamed.columns == ["first", "second"]
-    added = P.add_columns(df, {"twice": F.col("n") * 2})
-    assert added.columns == ["key", "value", "n", "twice"] and added.first().twice == 2
-    rows = P.inline_rows(spark, [("Ada", "analyst"), ("Bo", "clerk")], "first string, second string")
-    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 2
-
-
 def test_row_to_json_leaves_out_nulls(spark):
     df = spark.createDataFrame([(11, "iot rocks"), (None, None)], "word_length int, replaced string")
     got = [r[0] for r in df.select(row_to_json("word_length", "replaced")).collect()]

@@ -87,3 +87,33 @@ def test_backfill_rerun_replaces_only_its_dates(spark, tables):
     ).json(archive)
     got = Counter((r.line_id, r.word_length, r.replaced) for r in stored.collect())
     assert got == Counter(B.feed_backfill_to_archive(t))
+
+
+def test_load_json_command_replaces_the_rows(spark):
+    work = tempfile.mkdtemp(prefix="json-")
+    os.makedirs(f"{work}/in/deeper")
+    for path, line in (("a", '{"surname": "KING", "title": "PRESIDENT"}'),
+                       ("deeper/b", '{"surname": "ADAMS", "title": "CLERK"}')):
+        with open(f"{work}/in/{path}.json", "w") as out:
+            out.write(line + "\n")  # made up for the test
+    table = "two_columns_from_json"
+    for _ in range(2):
+        main(["load-json", "--json", f"{work}/in", "--table", table, "--path", f"{work}/table"])
+    rows = sorted(tuple(r) for r in spark.table(table).collect())
+    assert rows == [("ADAMS", "CLERK"), ("KING", "PRESIDENT")]
+
+
+def test_track_rules_command(spark, tables):
+    from feedflow.streaming.feed_streams import RULE_ARCHIVE_SCHEMA
+
+    t = tables("sf0.01")
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="rules-")
+    _land_text(landing, t)
+    main([
+        "track-rules", "--landing", landing, "--text", "--rules", f"{t}/track_rules.parquet",
+        "--archive", f"{work}/archive", "--manifest", f"{work}/manifest",
+        "--checkpoint", f"{work}/cp", "--once",
+    ])
+    archived = read_batches(spark, f"{work}/manifest", RULE_ARCHIVE_SCHEMA)
+    got = Counter((r.rule_id, r.word_length, r.replaced) for r in archived.collect())
+    assert got == Counter((rule, n, s) for rule, _, n, s in B.rule_feed_to_archives(t))

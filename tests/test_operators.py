@@ -67,12 +67,12 @@ def test_heavy_hitters_bounds(spark):
     items += [f"rare{rng.randrange(20000)}" for _ in range(26450)]
     rng.shuffle(items)
     df = spark.createDataFrame([(x,) for x in items], "hashtag string").repartition(8)
-    got = dict(sketches.heavy_hitters(df, "hashtag", counters=200).collect())
+    got = dict(sketches.heavy_hitters(df, "hashtag", tracked=10_000).collect())
     total = len(items)
     true = Counter(items)
     for tag, est in got.items():
         assert true[tag] >= 0.005 * total
-        assert abs(true[tag] - est) <= 0.001 * total * 10
+        assert abs(true[tag] - est) <= 0.001 * total
     for tag, n in true.items():
         if n >= 0.01 * total:
             assert tag in got

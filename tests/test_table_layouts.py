@@ -20,6 +20,8 @@ JOBS = [
     stream_jobs.tracked_feed_to_archive,
     stream_jobs.stream_status_dedup,
     stream_jobs.stream_feed_quarantine,
+    stream_jobs.stream_late_row_drop,
+    stream_jobs.rule_feed_to_archives,
     topic_jobs.topic_enrich_to_archive,
     topic_jobs.enriched_republish_to_topic,
     topic_jobs.topic_relay_key_value,
@@ -32,7 +34,7 @@ JOBS = [
 @pytest.fixture(scope="module")
 def part_files(spark, tables):
     folder = tempfile.mkdtemp(prefix="parts-")
-    for name in ("feed_lines", "topic_records"):
+    for name in ("feed_lines", "topic_records", "track_rules"):
         table = spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet")
         table.repartition(4).write.parquet(f"{folder}/{name}.parquet")
     return folder
