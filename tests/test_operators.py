@@ -12,7 +12,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedflow.context import new_run_dir
-from feedflow.operators import near_duplicates, ordered, sessions, sketches
+from feedflow.operators import (
+    near_duplicates,
+    ordered,
+    profiles,
+    sessions,
+    sketches,
+    status_analytics,
+)
 from feedflow.operators import tables as TB
 
 UTC = timezone.utc
@@ -141,3 +148,26 @@ def test_table_describe_lists_every_column_in_order(spark, tables):
     assert types[("feed_lines", "landed_at")] == "timestamp"
     assert types[("track_rules", "languages")] == "array<string>"
     assert types[("topic_records", "value")] == "binary"
+
+
+def test_an_older_line_never_replaces_a_newer_profile(spark):
+    schema = (
+        "user_id bigint, screen_name string, followers_count bigint, statuses bigint, "
+        "as_of struct<created_at: int, landed_at: int, line_id: int>"
+    )
+    table = spark.createDataFrame([(1, "new", 5, 3, (9, 9, 9)), (2, "two", 1, 1, (1, 1, 1))], schema)
+    run = spark.createDataFrame([(1, "old", 4, 2, (3, 3, 3)), (2, "later", None, 2, (2, 2, 2))], schema)
+    got = profiles.merge_profiles(table, run).select("user_id", "screen_name", "followers_count", "statuses")
+    assert sorted(map(tuple, got.collect())) == [(1, "new", 5, 3), (2, "later", None, 2)]
+
+
+def test_many_rules_match_as_few_do(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "IoT and 🚀 now", "en"), (2, "patriot", "en")], "status_id int, text string, lang string")
+    rules = spark.createDataFrame(
+        [(7, "iot", None, True), (8, "🚀", ["en"], True), (9, "now iot", ["fr"], True)],
+        "rule_id int, keyword string, languages array<string>, active boolean",
+    )
+    few = status_analytics.rule_matches(texts, rules).collect()
+    monkeypatch.setattr(status_analytics, "MAX_BROADCAST_RULES", 0)
+    many = status_analytics.rule_matches(texts, rules).collect()
+    assert sorted(few) == sorted(many) == [(1, 7, "iot"), (1, 8, "🚀")]
