@@ -1,15 +1,15 @@
 """Language-model scores from a weighted backoff automaton.
 
-The model is an interpolated n-gram model over the bytes of lower-cased texts whose words are
-joined by single spaces and closed by an end mark. Every context seen often enough is a state.
-A state has arcs for the bytes seen after it and a failure arc, weighted by what smoothing leaves,
-to the same context without its first byte. One walk from left to right carries the state and adds
-up the log-probabilities of its arcs. Contexts and arcs must make up ``LEAST_SHARE`` of all bytes,
-which bounds the automaton at any corpus size, so it can be sent to every task.
-
-Beside it stands a word model without context, for comparison. Its word counts grow with the
-corpus without bound, so they are never broadcast: documents form blocks, each block asks for the
-counts of its own distinct words, and the answers are brought to the block's texts.
+The model is an n-gram model over the bytes of lower-cased texts whose words are joined by single
+spaces and closed by an end mark. Every context seen is a state. A state has arcs for the bytes
+seen after it and a failure arc, weighted by what smoothing leaves, to the same context without its
+first byte. A text's log-probability is the sum over the arcs that it walks from left to right.
+
+Beside it stands a word model without context, for comparison.
+
+N-grams and words grow with the corpus without bound and all of them count, so neither is ever
+broadcast: documents form blocks, and each block asks for the arcs and words of its own texts. The
+counts of all blocks are added up where they meet, and the answers are brought to the block's texts.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +29,10 @@ from feedflow.context import new_run_dir
 from feedflow.llm.texts import LOWER, numbered_words, slices_by_size
 
 ORDER = 6
-LEAST_SHARE = 2e-6
 DISCOUNT = 0.6
 END = 10  # newline, which never stands inside a word
 BLOCK_BITS = 12  # rows of a block: 4096
-LANE = 1024
+GROUP_BITS = 9  # groups of arcs: 512
 SLICE = 700_000  # bytes of text whose n-grams or words are held at a time
 
 
@@ -45,129 +46,151 @@ def ngram_codes(data: np.ndarray) -> np.ndarray:
     """For every byte after the first, itself and up to ORDER - 1 bytes before it, as a number.
 
     The byte is the lowest digit. Nothing before the last end mark counts; it is left zero."""
-    since_end = np.arange(len(data))
-    marks = np.where(data == END, since_end, 0)
-    since_end -= np.concatenate([[0], np.maximum.accumulate(marks)[:-1]])
-    codes = data.astype(np.int64)
-    for back in range(1, ORDER):
-        older = data[:-back].astype(np.int64) << (8 * back)
-        codes[back:] += np.where(since_end[back:] >= back, older, 0)
+    padded = np.concatenate([np.zeros(7, np.uint8), data])
+    # Eight bytes from every place on, read as one number.
+    codes = np.ndarray(len(data), ">i8", padded, strides=(1,)).astype(np.int64)
+    codes &= (1 << 8 * ORDER) - 1
+    ends = np.flatnonzero(data == END)
+    for after in range(1, ORDER - 1):
+        codes[ends[ends < len(data) - after] + after] &= (1 << 8 * (after + 1)) - 1
     return codes[1:]
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``order``, ``code`` and count ``n`` of all n-grams that make up LEAST_SHARE of the bytes.
+def add_up(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes and the sum of ``n`` for each."""
+    at, distinct = pd.factorize(codes)
+    return distinct, np.bincount(at, n, len(distinct)).astype(np.int64)
+
 
-    ``texts`` has one column ``text`` of bytes. Shares of one order add up to one, so there are
-    at most ``1 / LEAST_SHARE`` rows for each order."""
+def count_pairs(texts: DataFrame) -> np.ndarray:
+    """How often each byte (column) follows each other byte (row) in ``texts``, a column of bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
         for batch in batches:
             found = [t or b"" for t in batch.column(0).to_pylist()]
             for part in slices_by_size(found, SLICE):
-                split = [t.translate(LOWER).split() for t in found[part]]
-                codes, n = np.unique(ngram_codes(stream(split)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
-
-    longest = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    orders = F.array(*[F.lit((1 << 8 * k) - 1) for k in range(1, ORDER + 1)])
-    counted = (
-        longest.select("code", "n", F.posexplode(orders).alias("order", "mask"))
-        .groupBy(F.col("order") + 1, F.col("code").bitwiseAND(F.col("mask")))
-        .agg(F.sum("n"))
-        .toDF("order", "code", "n")
+                data = stream([t.translate(LOWER).split() for t in found[part]]).astype(np.int64)
+                total += np.bincount(data[:-1] << 8 | data[1:], minlength=len(total))
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
+
+    rows = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    rows = rows.toPandas()  # at most 65,536
+    counts = np.zeros(1 << 16, np.int64)
+    counts[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return counts.reshape(256, 256)
+
+
+def back_off(n: np.ndarray, lower: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Chance of each arc from its count ``n``, its chance in the shorter context and the number
+    of its context. All arcs seen in a context must be given.
+
+    Absolute discounting; what the seen arcs leave goes to the bytes without one, in the
+    proportions of the shorter context: the weight of the failure arc."""
+    seen = n > 0
+    uses = np.bincount(context, n)
+    left = DISCOUNT * np.bincount(context, seen)
+    rest = uses * (1 - np.bincount(context, np.where(seen, lower, 0)))
+    failure = np.divide(left, rest, out=np.ones(len(uses)), where=rest > 0)
+    return np.where(seen, (n - DISCOUNT) / np.maximum(uses, 1)[context], failure[context] * lower)
+
+
+def pair_chances(counts: np.ndarray) -> np.ndarray:
+    """Chance of each byte (column) after each other byte (row)."""
+    # The root: half a count for each of the 256 bytes.
+    single = (counts.sum(0) + 0.5) / (counts.sum() + 128)
+    context = np.repeat(np.arange(256), 256)
+    return back_off(counts.ravel(), np.tile(single, 256), context).reshape(256, 256)
+
+
+def arc_chances(codes: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Chance of the last byte of each distinct code after the bytes before it.
+
+    ``n`` are the codes' counts, 0 for those to be judged alone, and ``pairs`` the chances after
+    one byte. Codes that share the two bytes before the last must be given together."""
+    chance = pairs[codes >> 8 & 255, codes & 255]
+    for order in range(3, ORDER + 1):
+        arcs, at = np.unique(codes & ((1 << 8 * order) - 1), return_inverse=True)
+        lower = np.zeros(len(arcs))
+        lower[at] = chance
+        contexts, context = np.unique(arcs >> 8, return_inverse=True)
+        longer = back_off(np.bincount(at, n, len(arcs)), lower, context)
+        # A context that begins with zero is a shorter one, at the start of a text.
+        chance = np.where(contexts[context] >> 8 * (order - 2) > 0, longer, lower)[at]
+    return chance
+
+
+def block_arcs(texts: DataFrame) -> DataFrame:
+    """``_block``, ``group``, and as packed numbers the ``codes`` of all n-grams in the block's
+    texts and ``n``, their uses in its training texts.
+
+    Codes that share the two bytes before the last are in one group."""
+
+    def packed(block: int, parts: list) -> pa.RecordBatch:
+        codes, n = add_up(*map(np.concatenate, zip(*parts, strict=True)))
+        group = ((codes >> 8 & 0xFFFF) * 40503 & 0xFFFF) >> (16 - GROUP_BITS)
+        order = np.argsort(group << 8 * ORDER | codes)
+        groups, starts = np.unique(group[order], return_index=True)
+        split = lambda values: pa.array([v.tobytes() for v in np.split(values[order], starts[1:])])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(groups), block)), pa.array(groups), split(codes),
+             split(n.astype(np.int32))],
+            ["_block", "group", "codes", "n"],
+        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, parts = None, []
+        for batch in batches:
+            blocks, learn = batch.column(0).to_numpy(), batch.column(1).to_numpy(False)
+            for rows in np.split(np.arange(len(blocks)), np.flatnonzero(np.diff(blocks)) + 1):
+                if not len(rows):
+                    continue
+                if parts and blocks[rows[0]] != held:
+                    yield packed(held, parts)
+                    parts = []
+                held = blocks[rows[0]]
+                for use in (True, False):
+                    own = batch.column(2).take(pa.array(rows[learn[rows] == use])).to_pylist()
+                    own = [t or b"" for t in own]
+                    for part in slices_by_size(own):
+                        codes = ngram_codes(stream([t.translate(LOWER).split() for t in own[part]]))
+                        parts.append(add_up(codes, np.full(len(codes), int(use))))
+        if parts:
+            yield packed(held, parts)
+
+    return texts.select("_block", "_learn", "_text").mapInArrow(
+        count, "_block long, group long, codes binary, n binary"
     )
-    # The single bytes, at most 256 rows, hold the corpus size.
-    size = counted.filter("order = 1").agg(F.sum("n").alias("size"))
-    return counted.join(F.broadcast(size), F.col("n") >= LEAST_SHARE * F.col("size")).drop("size")
-
-
-class Automaton:
-    """Arcs of all states as tables; failure arcs are followed while the tables are built."""
-
-    def __init__(self, order: np.ndarray, code: np.ndarray, n: np.ndarray):
-        self.symbol = np.zeros(256, np.int32)
-        single = order == 1
-        seen = code[single]
-        self.symbol[seen] = np.arange(1, len(seen) + 1)  # 0: any byte never seen
-        width = len(seen) + 1
-        counts = np.zeros(width, np.float32)
-        counts[1:] = n[single]
-        unseen = 256 - len(seen)
-        # By length of context: the sorted codes and the number of the first state.
-        states = [(np.array([0]), 0)]
-        for length in range(1, ORDER):
-            known, first = states[-1]
-            states.append((np.sort(code[order == length]), first + len(known)))
-        total = states[-1][1] + len(states[-1][0])
-        chance = np.zeros((total, width), np.float32)
-        self.next = np.zeros((total, width), np.int32)
-        # The root: half a count for each of the 256 bytes.
-        chance[0] = (counts + 0.5) / (counts.sum() + 128)
-        for length, (contexts, first) in enumerate(states):
-            own = slice(first, first + len(contexts))
-            if length and len(contexts):
-                shorter = self._find(states[length - 1], contexts & ((1 << 8 * (length - 1)) - 1))
-                self.next[own] = self.next[shorter]
-                arcs = order == length + 1
-                source = self._find(states[length], code[arcs] >> 8) - first
-                byte, usable = self.symbol[code[arcs] & 255], source >= 0
-                explicit = np.zeros((len(contexts), width), np.float32)
-                explicit[source[usable], byte[usable]] = n[arcs][usable]
-                uses = n[order == length][np.argsort(code[order == length])]
-                uses = np.maximum(uses, explicit.sum(1))[:, None].astype(np.float32)
-                # Absolute discounting; what the arcs leave goes to the bytes without an arc, in
-                # the proportions of the shorter context: the weight of the failure arc.
-                explicit = np.maximum(explicit - np.float32(DISCOUNT), 0) / uses
-                lower = np.where(explicit > 0, np.float32(0), chance[shorter])
-                failure = (1 - explicit.sum(1)) / (lower[:, 1:].sum(1) + unseen * lower[:, 0])
-                chance[own] = explicit + failure[:, None] * lower
-            if length + 1 < ORDER:
-                longer, longer_first = states[length + 1]
-                source = self._find(states[length], longer >> 8)
-                known = np.flatnonzero(source >= 0)
-                self.next[source[known], self.symbol[longer[known] & 255]] = longer_first + known
-        self.log = np.log10(chance, out=chance)
-        # A text begins anew after an end mark.
-        if self.symbol[END]:
-            self.next[:, self.symbol[END]] = self.next[0, self.symbol[END]]
-        self.width = width
-
-    @staticmethod
-    def _find(states, codes: np.ndarray) -> np.ndarray:
-        """Numbers of the states with these codes; -1 where there is none."""
-        known, first = states
-        if not len(known):
-            return np.full(len(codes), -1)
-        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-        return np.where(known[at] == codes, first + at, -1)
-
-    def walk(self, data: np.ndarray) -> np.ndarray:
-        """Log-probability of every byte after the first end mark.
-
-        The run is walked in lanes side by side. A lane starts ORDER - 1 bytes early, after
-        which its state is the one that a walk from the very start would be in."""
-        symbols = self.symbol[data]
-        lanes = -(-len(symbols) // LANE)
-        warm = ORDER - 1
-        padded = np.zeros(warm + lanes * LANE, np.int32)
-        padded[:warm] = self.symbol[END]
-        padded[warm : warm + len(symbols)] = symbols
-        starts = np.arange(lanes) * LANE
-        log, following = self.log.ravel(), self.next.ravel()
-        out = np.zeros((LANE, lanes), np.float32)
-        state = np.zeros(lanes, np.int64)
-        for step in range(warm + LANE):
-            arc = state * self.width + padded[starts + step]
-            if step >= warm:
-                out[step - warm] = log[arc]
-            state = following[arc]
-        return out.T.ravel()[1 : len(symbols)]
+
+
+def weigh_arcs(arcs: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """``_block``, ``codes`` and ``logs``: the log10 chances of the codes, from all blocks' counts."""
+
+    def weigh(asked: pa.Table) -> pa.Table:
+        codes = [np.frombuffer(c.as_buffer(), np.int64) for c in asked["codes"]]
+        known = np.unique(np.concatenate(codes))
+        n = np.zeros(len(known), np.int64)
+        for own, uses in zip(codes, asked["n"], strict=True):
+            n[np.searchsorted(known, own)] += np.frombuffer(uses.as_buffer(), np.int32)
+        logs = np.log10(arc_chances(known, n, pairs)).astype(np.float32)
+        answers = [logs[np.searchsorted(known, own)].tobytes() for own in codes]
+        return pa.table({"_block": asked["_block"], "codes": asked["codes"], "logs": answers})
+
+    return arcs.groupBy("group").applyInArrow(weigh, "_block long, codes binary, logs binary")
+
+
+class Arcs:
+    """The part of the automaton that a block's texts walk; failure arcs are followed already."""
+
+    def __init__(self, codes: np.ndarray, logs: np.ndarray):
+        known, first = np.unique(codes, return_index=True)
+        self.known, self.logs = pd.Index(known), logs[first]
 
     def score(self, split: list[list[bytes]]) -> np.ndarray:
         """Log10 probability of every text, given as its lower-case words."""
         sizes = np.array([sum(map(len, w)) + max(1, len(w)) for w in split], np.int64)
-        logs = self.walk(stream(split)).astype(np.float64)
+        logs = self.logs[self.known.get_indexer(ngram_codes(stream(split)))].astype(np.float64)
         return np.add.reduceat(logs, np.cumsum(sizes) - sizes) if len(split) else np.zeros(0)
 
 
@@ -235,13 +258,20 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
     n_texts = texts.filter("_learn").count()
     train_tokens = (n_words or 0) + n_texts
     divisor = train_tokens + 0.5 * ((n_distinct or 0) + bool(n_texts) + 1)
-    rows = count_ngrams(texts.filter("_learn").select("_text")).toPandas()
-    automaton = Automaton(*(rows[c].to_numpy(np.int64) for c in ("order", "code", "n")))
+    pairs = pair_chances(count_pairs(texts.filter("_learn").select("_text")))
+    answers = words.select("_block", "word", "uses").unionByName(
+        weigh_arcs(block_arcs(texts), pairs), allowMissingColumns=True
+    )
 
     def score_block(own: pa.Table, asked: pa.Table) -> pa.Table:
-        known = asked["word"].to_numpy()
+        of_words, of_arcs = asked.filter(pc.is_valid(asked["word"])), asked["codes"].drop_null()
+        known = of_words["word"].to_numpy()
         order = np.argsort(known)
-        known, uses = known[order], asked["uses"].to_numpy()[order]
+        known, uses = known[order], of_words["uses"].to_numpy()[order]
+        arcs = Arcs(
+            np.frombuffer(b"".join(of_arcs.to_pylist()), np.int64),
+            np.frombuffer(b"".join(asked["logs"].drop_null().to_pylist()), np.float32),
+        )
         held = [t or b"" for t in own["_text"].to_pylist()]
         out = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
         for part in slices_by_size(held, SLICE):
@@ -255,7 +285,7 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
             base = np.bincount(owner, logs[flat], minlength=len(split)) + end
             hits = np.bincount(owner, found[flat] > 0, minlength=len(split)) + bool(n_texts)
             for name, values in zip(
-                out, (counts + 1, hits.astype(np.int64), base, automaton.score(split)), strict=True
+                out, (counts + 1, hits.astype(np.int64), base, arcs.score(split)), strict=True
             ):
                 out[name].append(values)
         return pa.table({"_key": own["_key"], **{k: np.concatenate(v) for k, v in out.items()}})
@@ -263,7 +293,7 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
     kind = documents.schema[key].dataType.simpleString()
     scored = (
         texts.groupBy("_block")
-        .cogroup(words.groupBy("_block"))
+        .cogroup(answers.groupBy("_block"))
         .applyInArrow(
             score_block,
             f"_key {kind}, n_tokens long, n_known long, base_score double, score double",
