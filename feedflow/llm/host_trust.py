@@ -4,7 +4,9 @@ Hosts are nodes. An edge runs from a host to each host that its pages link to, a
 between a subdomain and the domain above it when both have pages. Trust starts at hosts whose
 pages the rules allow and follows the edges; distrust starts at hosts whose pages the rules block
 and follows them backwards, as a page that links to bad hosts is suspect. Both are personalised
-PageRanks. All of it is DataFrame operations.
+PageRanks, each taken as a share of the rank that would arrive if all hosts with rules were wholly
+trusted or distrusted. So a verdict does not depend on how many other hosts share a link's rank.
+All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -74,9 +76,10 @@ def host_edges(pages: DataFrame, hosts: DataFrame, html: str) -> DataFrame:
 
 
 def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust``, each between 0 and about 1 for most hosts.
+    """``host``, ``trust`` and ``distrust``, each between 0 and 1; null where no rule reaches.
 
-    ``seeds`` has ``host``, ``kind`` and ``seed``; ``edges`` has ``src``, ``dst`` and ``links``.
+    ``seeds`` has ``host``, ``kind``, ``seed`` and ``most``, the seed if all the host's pages were of
+    that kind, or 0 without any rule; ``edges`` has ``src``, ``dst`` and ``links``.
     A round shrinks what is still to come by ``DAMPING``, which fixes the number of rounds for
     ``TOLERANCE``. A host without edges keeps its own seed."""
     forward = edges.select(F.lit("trust").alias("kind"), "src", "dst", "links")
@@ -88,19 +91,23 @@ def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         ways.join(leaving, ["kind", "src"]).select(
             "kind", "src", "dst", (DAMPING * F.col("links") / F.col("all_links")).alias("share"))
     )
-    seeds = checkpointed(seeds)
-    ranks = seeds.select("kind", "host", F.col("seed").alias("rank"))
+    seeds = checkpointed(seeds.select("kind", "host", F.col("seed").alias("rank"), "most"))
+    ranks = seeds
     if not ways.isEmpty():
         rounds = math.ceil(math.log(TOLERANCE) / math.log(DAMPING))
         for number in range(1, rounds + 1):
             passed = ranks.withColumnRenamed("host", "src").join(ways, ["kind", "src"]).select(
-                "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank")
+                "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank"),
+                (F.col("most") * F.col("share")).alias("most"),
+            )
+            ranks = seeds.union(passed).groupBy("kind", "host").agg(
+                F.sum("rank").alias("rank"), F.sum("most").alias("most")
             )
-            ranks = seeds.select("kind", "host", F.col("seed").alias("rank")).union(passed)
-            ranks = ranks.groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
             if number % 5 == 0:
                 ranks = checkpointed(ranks)
-    of_kind = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0))
+    of_kind = lambda kind: F.max(
+        F.when((F.col("kind") == kind) & (F.col("most") > 0), F.col("rank") / F.col("most"))
+    )
     return ranks.groupBy("host").agg(
         of_kind("trust").alias("trust"), of_kind("distrust").alias("distrust")
     )
@@ -127,14 +134,17 @@ def judge(
         F.when(F.col("_best.verdict") == verdict, 1.0).otherwise(0.0)
     )
     of_host = named.filter("host != ''").groupBy("host").agg(
-        ruled("allow").alias("trust"), ruled("block").alias("distrust")
+        ruled("allow").alias("trust"), ruled("block").alias("distrust"),
+        F.max(F.col("_best").isNotNull().cast("double")).alias("most"),
+    )
+    seeds = of_host.select(
+        "host", F.expr("stack(2, 'trust', trust, 'distrust', distrust)").alias("kind", "seed"), "most"
     )
-    seeds = of_host.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust)").alias(
-        "kind", "seed"))
     edges = host_edges(parsed, hosts, html)
     trust = propagate(seeds, edges)
     bad = trust.filter(
-        (F.col("distrust") > BLOCK_ABOVE) & (F.col("distrust") > F.col("trust"))
+        (F.col("distrust") > BLOCK_ABOVE)
+        & (F.col("distrust") > F.coalesce("trust", F.lit(0.0)))
     ).select("host", F.lit("block").alias("_judged"))
     return named.join(bad, "host", "left").withColumn("rule", F.col("_best.rule")).withColumn(
         "verdict", F.coalesce("_best.verdict", "_judged", F.lit("allow"))
