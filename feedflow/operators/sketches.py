@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# More items than this cannot each hold the default share of all rows.
-MOST_REPORTED = 200
-
 
 def heavy_hitters(
     items: DataFrame, column: str, report_share: float = 0.0075, tracked: int = 10_000
@@ -19,9 +16,8 @@ def heavy_hitters(
     therefore finds every item of 1% or more and none under 0.5%.
     """
     summary = items.filter(F.col(column).isNotNull()).agg(
-        F.call_function(
-            "approx_top_k", F.col(column), F.lit(MOST_REPORTED), F.lit(tracked)
-        ).alias("top"),
+        # All tracked items, so that the share alone decides which are reported.
+        F.call_function("approx_top_k", F.col(column), F.lit(tracked), F.lit(tracked)).alias("top"),
         F.count(F.lit(1)).alias("total"),
     )
     found = summary.select("total", F.inline("top").alias("item", "est_count"))

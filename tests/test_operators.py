@@ -68,6 +68,12 @@ def test_sessions_split_on_gaps_longer_than_limit(spark):
     )
 
 
+def test_heavy_hitters_reports_every_item_over_a_small_share(spark):
+    df = spark.range(3000).selectExpr("concat('tag', id % 300) AS hashtag")
+    got = dict(sketches.heavy_hitters(df, "hashtag", report_share=0.003).collect())
+    assert got == {f"tag{k}": 10 for k in range(300)}
+
+
 def test_heavy_hitters_bounds(spark):
     rng = random.Random(11)
     items = ["hot"] * 3000 + ["warm"] * 400 + ["edge"] * 150
