@@ -9,6 +9,8 @@ from feedflow.context import checkpointed, table_path
 from feedflow.llm import (
     decontaminate,
     host_trust,
+    impact_search,
+    infill,
     kd_shards,
     language_model,
     licences,
@@ -17,6 +19,7 @@ from feedflow.llm import (
     simhash,
     source_mix,
     toxicity,
+    word_runs,
 )
 from feedflow.llm.texts import in_fold
 
@@ -127,3 +130,49 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.inline(F.arrays_zip("leak_items", "leak_edits", "leak_words"))
     ).toDF("doc_id", "item_id", "edits", "first_word")
+
+
+def word_run_summary(documents: DataFrame) -> DataFrame:
+    """Number of repeating stretches in every document, the longest one, and digests of all of them
+    and of the text without its repeats."""
+    found = word_runs.with_runs(documents.select("doc_id", "text"))
+    longest = F.array_max(
+        F.transform(
+            "runs",
+            lambda r: F.struct(
+                r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("shorter")
+            ),
+        )
+    )
+    line = lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period)
+    lines = F.transform("runs", line)
+    return found.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.before")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.shorter")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, over components in whole 64ths."""
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return impact_search.nearest(vectors, F.col("vec_id") % 20 == 0).select(
+        "query_id", "rank", F.col("found_id").alias("vec_id"), "score"
+    )
+
+
+def infill_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-the-middle example, with digests of the example
+    and of the text rebuilt from it."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    examples = infill.rearrange(documents).withColumn("_digests", infill.digests())
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "_digests.output_sha256",
+        "_digests.restored_sha256",
+    )
