@@ -165,3 +165,35 @@ def key_value_strings(records: DataFrame) -> DataFrame:
         "topic", "partition", "offset", utf8_text("key").alias("key"),
         utf8_text("value").alias("value"),
     )
+
+
+# Up to this many topic partitions, their positions are sent to every task.
+MAX_BROADCAST_PARTITIONS = 100_000
+
+
+def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Records per topic partition that the archive has not reached yet.
+
+    The archive stands at the largest ``next_offset`` of its committed batches; batches without
+    ``committed_at`` were only planned. ``lag`` counts the records from there on, so missing offsets
+    do not count, or all records if nothing was ever committed."""
+    partition = ["topic", "partition"]
+    positions = (
+        commits.filter(F.col("committed_at").isNotNull())
+        .groupBy(*partition)
+        .agg(F.max("next_offset").alias("archived_to"))
+    )
+    known = positions.limit(MAX_BROADCAST_PARTITIONS + 1).count()
+    if known <= MAX_BROADCAST_PARTITIONS:
+        positions = F.broadcast(positions)
+    waiting = F.coalesce(F.col("offset") >= F.col("archived_to"), F.lit(True))
+    return (
+        records.select(*partition, "offset")
+        .join(positions, partition, "left")
+        .groupBy(*partition)
+        .agg(
+            (F.max("offset") + 1).alias("end_offset"),
+            F.max("archived_to").alias("archived_to"),
+            F.count_if(waiting).alias("lag"),
+        )
+    )

@@ -19,8 +19,10 @@ from feedflow.operators import learn as L
 from feedflow.operators import near_duplicates as ND
 from feedflow.operators import profiles as P
 from feedflow.operators import sketches as SK
+from feedflow.operators import status_changes
 from feedflow.operators import status_analytics as A
 from feedflow.functions import text as T
+from feedflow.sources import text_lines
 
 DEFAULT_KEYWORDS = ("iot",)
 DEFAULT_LANGUAGES = ("en",)
@@ -287,6 +289,31 @@ def mention_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- notices, upserts and profiles ---------------------------------------------------------
 
 
+def status_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status table's inserts, updates and deletes of every day, written by day, so that a
+    copy elsewhere follows by applying one folder a day."""
+    run = new_run_dir(spark, "status_changes")
+    changes = status_changes.daily_changes(_feed(spark, tables_dir))
+    # A few files a day, more for a day that outgrows one task.
+    changes.hint("rebalance", "day").write.partitionBy("day").parquet(run)
+    schema = "status_id bigint, change string, line_id bigint, day date"
+    return spark.read.schema(schema).parquet(run).select("day", "status_id", "change", "line_id")
+
+
+def text_reject_trace(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every unusable line of the landed text files with its file, line number and reason."""
+
+    def rejected(lines: DataFrame) -> DataFrame:
+        classified = records.classify_lines(lines)
+        unusable = classified.filter(F.col("status") != records.OK)
+        return unusable.withColumnRenamed("status", "reason").drop("doc")
+
+    lines = text_lines.read_text_lines(spark, landing_dir)
+    return text_lines.with_line_numbers(lines, rejected).select(
+        "source_file", "line_number", "reason", "raw"
+    )
+
+
 def delete_notice_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statuses left after applying the feed's delete notices.
 

@@ -87,6 +87,12 @@ def topic_offset_range_read(
     return table_topics(tables_dir).read(spark, topic, ranges)
 
 
+def topic_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the archive is behind each topic partition, from its commit log."""
+    commits = read_table(spark, tables_dir, "archive_commits")
+    return S.consumer_lag(_records(spark, tables_dir), commits)
+
+
 # -- streams ---------------------------------------------------------------------------------
 
 
@@ -211,3 +217,13 @@ SELECT key, value, topic, partition, "offset", "timestamp", "timestampType",
        CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
 FROM topic_records WHERE topic = 'iot_topic'
 """
+
+CONSUMER_LAG_SQL = """
+SELECT topic, partition, max("offset") + 1 AS end_offset, max(next_offset) AS archived_to,
+       count(*) FILTER (next_offset IS NULL OR "offset" >= next_offset) AS lag
+FROM topic_records LEFT JOIN (
+    SELECT topic, partition, max(next_offset) AS next_offset
+    FROM archive_commits WHERE committed_at IS NOT NULL GROUP BY topic, partition
+) USING (topic, partition)
+GROUP BY topic, partition
+"""

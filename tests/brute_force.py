@@ -927,3 +927,26 @@ def label_agreement(t):
         maj = True if pos * 2 > n else (False if pos * 2 < n else None)
         out.append((sid, n, pos, len({r["annotator"] for r in rs if r["annotator"] is not None}), maj, pos in (0, n)))
     return out
+
+
+def status_daily_changes(d):
+    """The whole status table at the end of every day, compared with the day before."""
+    lines = sorted(load(d, "feed_lines"), key=lambda r: (r["landed_at"], r["line_id"]))
+    posted = {row["line_id"]: doc["id"] for row, doc in status_lines(lines)}
+    table, gone, changes = {}, set(), []
+    for day in sorted({row["landed_at"].date() for row in lines}):
+        before = dict(table)
+        for row in (r for r in lines if r["landed_at"].date() == day):
+            notice = get(parse(row["raw"])[1], "delete", "status", "id")
+            if row["line_id"] in posted:
+                table[posted[row["line_id"]]] = row
+            if is_int(notice):
+                gone.add(notice)
+        for key in gone & set(table):
+            del table[key]
+        for key in set(before) | set(table):
+            old, new = before.get(key), table.get(key)
+            if old is None or new is None or old["raw"] != new["raw"]:
+                change = "insert" if old is None else "delete" if new is None else "update"
+                changes.append((day, key, change, (new or old)["line_id"]))
+    return changes

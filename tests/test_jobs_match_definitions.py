@@ -39,6 +39,7 @@ JOBS = {
     "reply_thread_roots": feed_jobs.reply_thread_roots,
     "reply_thread_sizes": feed_jobs.reply_thread_sizes,
     "status_link_components": feed_jobs.status_link_components,
+    "status_daily_changes": feed_jobs.status_daily_changes,
     "delete_notice_apply": feed_jobs.delete_notice_apply,
     "status_upsert_merge": feed_jobs.status_upsert_merge,
     "account_latest_profile": feed_jobs.account_latest_profile,
