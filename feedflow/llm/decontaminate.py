@@ -52,6 +52,8 @@ class LeakIndex:
     def __init__(self, items: list[tuple[object, bytes]], similarity: float):
         split = [(name, (text or b"").translate(PLAIN).split()) for name, text in items]
         self.items = [(name, words) for name, words in split if words]
+        self.distinct = [set(words) for _, words in self.items]
+        self.counted = [Counter(words) for _, words in self.items]
         self.allowed = [int((1 - similarity) * len(words) + 1e-9) for _, words in self.items]
         self.symbols = {w: 0 for _, words in self.items for w in words}
         for number, word in enumerate(self.symbols, 1):
@@ -166,7 +168,10 @@ class LeakIndex:
             # Wide enough for all begins that share this check.
             start = max(0, begins // (allowed + 1) * (allowed + 1) - allowed)
             window = split[text][start : start + len(words) + 4 * allowed + 1]
-            shared = Counter(words) & Counter(window)
+            # Every word that the window lacks takes an edit; so does every missing repeat.
+            if len(self.distinct[item].difference(window)) > allowed:
+                continue
+            shared = self.counted[item] & Counter(window)
             if shared.total() < len(words) - allowed:
                 continue
             edits, end = edit_distance(words, window)

@@ -4,8 +4,9 @@ Hosts are nodes. An edge runs from a host to each host that its pages link to, a
 between a subdomain and the domain above it when both have pages. Trust starts at hosts whose
 pages the rules allow and follows the edges; distrust starts at hosts whose pages the rules block
 and follows them backwards, as a page that links to bad hosts is suspect. Both are personalised
-PageRanks, each taken as a share of the rank that would arrive if all hosts with rules were wholly
-trusted or distrusted. So a verdict does not depend on how many other hosts share a link's rank.
+PageRanks, each taken as a share of the rank that would arrive if all hosts were wholly trusted or
+distrusted. So a host is judged by the part of its links that is good or bad, not by their number,
+nor by how many other hosts share a link's rank.
 All of it is DataFrame operations.
 """
 
@@ -76,10 +77,11 @@ def host_edges(pages: DataFrame, hosts: DataFrame, html: str) -> DataFrame:
 
 
 def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """``host``, ``trust`` and ``distrust``, each between 0 and 1; null where no rule reaches.
+    """``host``, ``trust`` and ``distrust``, each between 0 and 1; null where nothing arrives.
 
-    ``seeds`` has ``host``, ``kind``, ``seed`` and ``most``, the seed if all the host's pages were of
-    that kind, or 0 without any rule; ``edges`` has ``src``, ``dst`` and ``links``.
+    ``seeds`` has ``host``, ``kind``, ``seed`` and ``ruled``, 1 if a rule fits some page of the host,
+    else 0; ``edges`` has ``src``, ``dst`` and ``links``. A host without rules is judged by what
+    arrives alone, but counts as neutral where it passes rank on, as linked hosts without pages do.
     A round shrinks what is still to come by ``DAMPING``, which fixes the number of rounds for
     ``TOLERANCE``. A host without edges keeps its own seed."""
     forward = edges.select(F.lit("trust").alias("kind"), "src", "dst", "links")
@@ -91,22 +93,29 @@ def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         ways.join(leaving, ["kind", "src"]).select(
             "kind", "src", "dst", (DAMPING * F.col("links") / F.col("all_links")).alias("share"))
     )
-    seeds = checkpointed(seeds.select("kind", "host", F.col("seed").alias("rank"), "most"))
+    senders = ways.select("kind", F.col("src").alias("host"), F.lit(0.0).alias("seed"),
+                          F.lit(0.0).alias("ruled"))
+    seeds = checkpointed(
+        seeds.select("kind", "host", "seed", "ruled").union(senders)
+        .groupBy("kind", "host").agg(F.max("seed").alias("rank"), F.max("ruled").alias("ruled"))
+        .select("kind", "host", "rank", F.lit(1.0).alias("most"), (1 - F.col("ruled")).alias("own"))
+    )
     ranks = seeds
     if not ways.isEmpty():
         rounds = math.ceil(math.log(TOLERANCE) / math.log(DAMPING))
         for number in range(1, rounds + 1):
             passed = ranks.withColumnRenamed("host", "src").join(ways, ["kind", "src"]).select(
                 "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank"),
-                (F.col("most") * F.col("share")).alias("most"),
+                (F.col("most") * F.col("share")).alias("most"), F.lit(0.0).alias("own"),
             )
             ranks = seeds.union(passed).groupBy("kind", "host").agg(
-                F.sum("rank").alias("rank"), F.sum("most").alias("most")
+                F.sum("rank").alias("rank"), F.sum("most").alias("most"), F.sum("own").alias("own")
             )
             if number % 5 == 0:
                 ranks = checkpointed(ranks)
+    arrives = F.col("most") - F.col("own")
     of_kind = lambda kind: F.max(
-        F.when((F.col("kind") == kind) & (F.col("most") > 0), F.col("rank") / F.col("most"))
+        F.when((F.col("kind") == kind) & (arrives > 1e-12), F.col("rank") / arrives)
     )
     return ranks.groupBy("host").agg(
         of_kind("trust").alias("trust"), of_kind("distrust").alias("distrust")
@@ -135,10 +144,10 @@ def judge(
     )
     of_host = named.filter("host != ''").groupBy("host").agg(
         ruled("allow").alias("trust"), ruled("block").alias("distrust"),
-        F.max(F.col("_best").isNotNull().cast("double")).alias("most"),
+        F.max(F.col("_best").isNotNull().cast("double")).alias("ruled"),
     )
     seeds = of_host.select(
-        "host", F.expr("stack(2, 'trust', trust, 'distrust', distrust)").alias("kind", "seed"), "most"
+        "host", F.expr("stack(2, 'trust', trust, 'distrust', distrust)").alias("kind", "seed"), "ruled"
     )
     edges = host_edges(parsed, hosts, html)
     trust = propagate(seeds, edges)

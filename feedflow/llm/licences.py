@@ -1,8 +1,9 @@
 """Licence scan: notice phrases and identifier tags in texts, and what they permit together.
 
-One Aho-Corasick automaton finds all phrases in a single pass over the words. Where a text has
-an identifier tag, the expression behind it (``MIT OR Apache-2.0``) is put into postfix order by
-a shunting yard and evaluated against the licences that permit reuse.
+One Aho-Corasick automaton finds all phrases in a single pass over the words, another finds
+identifier tags in the text as written. The longest expression that follows a tag (``MIT OR
+Apache-2.0``) is put into postfix order by a shunting yard and evaluated against the licences that
+permit reuse; what follows it, such as the end of a comment, does not matter.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ NOTICES = {
     "all rights reserved": "reserved",
 }
 PERMISSIVE = {"mit", "apache", "bsd", "isc", "bsl", "cc-by", "cc0", "0bsd", "unlicense", "zlib"}
-TAG = re.compile(rb"SPDX-License-Identifier\s*:[ \t]*([^\r\n]*)", re.I)
+TAGS = ["spdx-license-identifier"]
+COLON = re.compile(r"\s*:[ \t]*")
+NEXT_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
 TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 FIELDS = (
@@ -53,6 +56,29 @@ def family(identifier: str) -> str:
     return re.sub(r"-v?\d[\d.]*(?:-(?:only|or-later|clause))?\+?$", "", identifier.lower())
 
 
+def expression_end(text: str, start: int) -> int:
+    """Where the longest well-formed expression that begins at ``start`` ends; ``start`` if none.
+
+    Small ``or``, ``and`` and ``with`` may be prose, so no small word counts as a licence there. An
+    expression that breaks off behind a capital operator is not well formed."""
+    end, depth, operand_next, prose = start, 0, True, False
+    at = start
+    while found := NEXT_TOKEN.match(text, at):
+        token = found[1]
+        operator = token.lower() in PRECEDENCE
+        if (operator or token == ")") == operand_next or (prose and token.islower()):
+            break
+        if token == ")" and not depth:
+            break
+        depth += (token == "(") - (token == ")")
+        operand_next = operator or token == "("
+        prose = operator and token.islower()
+        at = found.end()
+        if not operand_next and not depth:
+            end = at
+    return start if operand_next and not prose else end
+
+
 def postfix(expression: str) -> list[str] | None:
     """Shunting yard: the expression's tokens in postfix order; None if it is malformed.
 
@@ -103,6 +129,25 @@ def permits(tokens: list[str], permissive: set[str]) -> tuple[bool, set[str]]:
     return stack[0]
 
 
+def tag_finder() -> ahocorasick.Automaton:
+    """Finds identifier tags in lower-case text."""
+    found = ahocorasick.Automaton()
+    for tag in TAGS:
+        found.add_word(tag, tag)
+    found.make_automaton()
+    return found
+
+
+def tagged_expressions(text: bytes, tags: ahocorasick.Automaton) -> list[str]:
+    """The licence expressions behind the text's identifier tags, in order."""
+    written = text.decode("latin-1")
+    expressions = []
+    for end, _ in tags.iter(text.lower().decode("latin-1")):
+        if colon := COLON.match(written, end + 1):
+            expressions.append(written[colon.end() : expression_end(written, colon.end())].strip())
+    return [e for e in expressions if e]
+
+
 def automaton(phrases: dict[str, str]) -> ahocorasick.Automaton:
     """Finds the phrases where their words stand consecutively in space-joined words."""
     found = ahocorasick.Automaton()
@@ -112,17 +157,28 @@ def automaton(phrases: dict[str, str]) -> ahocorasick.Automaton:
     return found
 
 
-def scan_text(text: bytes, finder: ahocorasick.Automaton) -> tuple:
+def word_numbers(joined: str, places: list[int]) -> list[int]:
+    """How many words of the joined text begin before each place, in rising order."""
+    numbers, number, before = [], 0, 0
+    for place in sorted(places):
+        number += joined.count(" ", before, place)
+        before = place
+        numbers.append(number)
+    return numbers
+
+
+def scan_text(text: bytes, finder: ahocorasick.Automaton, tags: ahocorasick.Automaton) -> tuple:
     """Values of :data:`FIELDS` for one text."""
     words = text.translate(PLAIN).split()
     joined = (b" " + b" ".join(words) + b" ").decode("latin-1")
-    starts, base_labels, labels = [], set(), set()
+    places, base_labels, labels = [], set(), set()
     for end, (length, label, base) in finder.iter(joined):
         labels.add(label)
         if base:
             base_labels.add(label)
-            starts.append(joined.count(" ", 0, end - length))
-    expressions = [m.decode("utf-8", "replace").strip() for m in TAG.findall(text)]
+            places.append(end - length)
+    starts = word_numbers(joined, places)
+    expressions = tagged_expressions(text, tags)
     verdicts = [label in PERMISSIVE for label in labels]
     certain = 0.0 if not labels else 0.8
     for expression in expressions:
@@ -148,9 +204,9 @@ def scan(documents: DataFrame, text: str = "text") -> DataFrame:
     a licence. Null texts count as empty."""
 
     def scanned(texts: list[bytes]) -> dict:
-        finder = automaton(BASE_PHRASES | NOTICES)
+        finder, tags = automaton(BASE_PHRASES | NOTICES), tag_finder()
         names = [part.split()[0] for part in FIELDS.split(",")]
-        columns = list(zip(*(scan_text(t, finder) for t in texts), strict=True))
+        columns = list(zip(*(scan_text(t, finder, tags) for t in texts), strict=True))
         return dict(zip(names, columns or [[] for _ in names], strict=True))
 
     return with_text_columns(documents, text, scanned, FIELDS)
