@@ -121,6 +121,12 @@ def arc_chances(codes: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarr
     return chance
 
 
+def in_groups(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The group of every code, and the order by group and code in which answers come back."""
+    group = ((codes >> 8 & 0xFFFF) * 40503 & 0xFFFF) >> (16 - GROUP_BITS)
+    return group, np.argsort(group << 8 * ORDER | codes)
+
+
 def block_arcs(texts: DataFrame) -> DataFrame:
     """``_block``, ``group``, and as packed numbers the ``codes`` of all n-grams in the block's
     texts and ``n``, their uses in its training texts.
@@ -129,8 +135,7 @@ def block_arcs(texts: DataFrame) -> DataFrame:
 
     def packed(block: int, parts: list) -> pa.RecordBatch:
         codes, n = add_up(*map(np.concatenate, zip(*parts, strict=True)))
-        group = ((codes >> 8 & 0xFFFF) * 40503 & 0xFFFF) >> (16 - GROUP_BITS)
-        order = np.argsort(group << 8 * ORDER | codes)
+        group, order = in_groups(codes)
         groups, starts = np.unique(group[order], return_index=True)
         split = lambda values: pa.array([v.tobytes() for v in np.split(values[order], starts[1:])])
         return pa.RecordBatch.from_arrays(
@@ -165,7 +170,8 @@ def block_arcs(texts: DataFrame) -> DataFrame:
 
 
 def weigh_arcs(arcs: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """``_block``, ``codes`` and ``logs``: the log10 chances of the codes, from all blocks' counts."""
+    """``_block``, ``group`` and ``logs``: the log10 chances of the block's codes in the group, from
+    all blocks' counts. The codes stay behind, as the block can tell them from its texts."""
 
     def weigh(asked: pa.Table) -> pa.Table:
         codes = [np.frombuffer(c.as_buffer(), np.int64) for c in asked["codes"]]
@@ -175,9 +181,18 @@ def weigh_arcs(arcs: DataFrame, pairs: np.ndarray) -> DataFrame:
             n[np.searchsorted(known, own)] += np.frombuffer(uses.as_buffer(), np.int32)
         logs = np.log10(arc_chances(known, n, pairs)).astype(np.float32)
         answers = [logs[np.searchsorted(known, own)].tobytes() for own in codes]
-        return pa.table({"_block": asked["_block"], "codes": asked["codes"], "logs": answers})
+        return pa.table({"_block": asked["_block"], "group": asked["group"], "logs": answers})
+
+    return arcs.groupBy("group").applyInArrow(weigh, "_block long, group long, logs binary")
 
-    return arcs.groupBy("group").applyInArrow(weigh, "_block long, codes binary, logs binary")
+
+def distinct_codes(texts: list[bytes]) -> np.ndarray:
+    """All n-grams of the texts, each once."""
+    parts = [np.zeros(0, np.int64)]
+    for part in slices_by_size(texts, SLICE):
+        split = [t.translate(LOWER).split() for t in texts[part]]
+        parts.append(pd.unique(ngram_codes(stream(split))))
+    return pd.unique(np.concatenate(parts))
 
 
 class Arcs:
@@ -264,15 +279,15 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
     )
 
     def score_block(own: pa.Table, asked: pa.Table) -> pa.Table:
-        of_words, of_arcs = asked.filter(pc.is_valid(asked["word"])), asked["codes"].drop_null()
+        of_words = asked.filter(pc.is_valid(asked["word"]))
+        of_arcs = asked.filter(pc.is_valid(asked["group"])).sort_by("group")
         known = of_words["word"].to_numpy()
         order = np.argsort(known)
         known, uses = known[order], of_words["uses"].to_numpy()[order]
-        arcs = Arcs(
-            np.frombuffer(b"".join(of_arcs.to_pylist()), np.int64),
-            np.frombuffer(b"".join(asked["logs"].drop_null().to_pylist()), np.float32),
-        )
         held = [t or b"" for t in own["_text"].to_pylist()]
+        codes = distinct_codes(held)
+        logs = np.frombuffer(b"".join(of_arcs["logs"].to_pylist()), np.float32)
+        arcs = Arcs(codes[in_groups(codes)[1]], logs)
         out = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
         for part in slices_by_size(held, SLICE):
             split = [t.translate(LOWER).split() for t in held[part]]
