@@ -28,30 +28,34 @@ def merge_profiles(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert profiles by ``user_id``: the row from the later status line wins, whichever run
     brought it, so loading an older part of the feed again changes no newer profile.
 
-    ``statuses`` keeps the larger count, as every run counts over all lines it was given."""
+    ``statuses`` of the updates counts only what earlier runs had not counted, and is added."""
     profile = F.struct("screen_name", "followers_count", "as_of")
     merged = table.unionByName(updates).groupBy("user_id").agg(
-        F.max_by(profile, "as_of").alias("p"), F.max("statuses").alias("statuses")
+        F.max_by(profile, "as_of").alias("p"), F.sum("statuses").alias("statuses")
     )
     return merged.select("user_id", "p.*", "statuses").select(*table.columns)
 
 
-def latest_profiles(lines: DataFrame) -> DataFrame:
-    """Per account: screen name and follower count of its latest status line (by created_at,
-    then landed_at, then line_id), that line's place in this order (``as_of``) and the number
-    of distinct statuses."""
-    statuses = records.status_lines(
+def posted(lines: DataFrame) -> DataFrame:
+    """Status lines with what a profile takes from them."""
+    return records.status_lines(
         lines, ["created_at", "user_id", "screen_name", "followers_count"], require_user_id=True
     )
+
+
+def latest_profiles(statuses: DataFrame, new_posts: DataFrame) -> DataFrame:
+    """Per account of :func:`posted` lines: screen name and follower count of the latest one (by
+    created_at, then landed_at, then line_id), its place in this order (``as_of``), and the
+    number of the account's ``new_posts`` (distinct ``user_id``, ``status_id``)."""
     order = F.struct("created_at", "landed_at", "line_id")
     latest = F.max_by(F.struct("screen_name", "followers_count", order.alias("as_of")), order)
-    return statuses.groupBy("user_id").agg(
-        latest.alias("p"), F.countDistinct("status_id").alias("statuses")
-    ).select(
+    counts = new_posts.groupBy("user_id").agg(F.count("*").alias("new"))
+    newest = statuses.groupBy("user_id").agg(latest.alias("p"))
+    return newest.join(counts, "user_id", "left").select(
         "user_id",
         F.col("p.screen_name").alias("screen_name"),
         F.col("p.followers_count").alias("followers_count"),
-        "statuses",
+        F.coalesce("new", F.lit(0)).alias("statuses"),
         F.col("p.as_of").alias("as_of"),
     )
 

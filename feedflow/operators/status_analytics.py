@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedflow.context import checkpointed
 from feedflow.functions import text as T
 from feedflow.functions.json_text import ascii_json_string, field_payload, strip_symbols
 from feedflow.functions.timefmt import utc_date, utc_hour, whole_seconds_between
@@ -270,6 +271,55 @@ def hourly_tracked_volume(current: DataFrame, keywords: list[str]) -> DataFrame:
     )
 
 
+def volume_spikes(
+    current: DataFrame, keywords: list[str], languages: list[str], factor: float
+) -> DataFrame:
+    """Tracked statuses per UTC hour, empty hours included, against the mean of the 24 hours
+    before (``baseline``, NULL for the first 24); ``spike`` where they exceed ``factor`` times it.
+
+    After the count, the table has one row an hour, so one task can look back over all of it."""
+    tracked = current.filter(F.col("lang").isin(list(languages)) & F.col("text").isNotNull())
+    counts = hourly_tracked_volume(tracked, keywords).groupBy("hour").agg(
+        F.sum("statuses").alias("statuses")
+    )
+    step = F.expr("INTERVAL 1 HOUR")
+    hours = counts.agg(F.explode(F.sequence(F.min("hour"), F.max("hour"), step)).alias("hour"))
+    day_before = Window.orderBy("hour").rowsBetween(-24, -1)
+    mean = F.when(F.count("*").over(day_before) == 24, F.avg("statuses").over(day_before))
+    return (
+        hours.join(counts, "hour", "left")
+        .fillna(0, ["statuses"])
+        .withColumn("baseline", mean)
+        .withColumn("spike", F.col("statuses") > F.col("baseline") * F.lit(float(factor)))
+    )
+
+
+def keyword_suggestions(current: DataFrame, keywords: list[str], languages: list[str]) -> DataFrame:
+    """Words of tracked statuses with their ``lift``: how many times more often they occur in
+    statuses with a keyword than in all statuses of these languages."""
+    tracked_words = [k.lower() for k in T.usable_keywords(keywords)]
+    text = F.regexp_replace("text", T.LINK, " ")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(rf"({T.WORD_CHAR}+)")), F.lower))
+    statuses = current.filter(F.col("lang").isin(list(languages)) & F.col("text").isNotNull()).select(
+        F.explode(F.array(words)).alias("words")
+    )
+    is_tracked = F.arrays_overlap("words", F.array(*map(F.lit, tracked_words)).cast("array<string>"))
+    # The empty word stands for the whole status, so its counts are the totals.
+    counts = checkpointed(
+        statuses.select(
+            is_tracked.cast("int").alias("tracked"),
+            F.explode(F.array_append("words", F.lit(""))).alias("word"),
+        ).groupBy("word").agg(F.sum("tracked").alias("tracked"), F.count("*").alias("statuses"))
+    )
+    totals = counts.filter(F.col("word") == "").first()
+    if totals is None or not totals.tracked:
+        return counts.limit(0).withColumn("lift", F.lit(0.0))
+    share = F.col("tracked") / F.lit(float(totals.tracked))
+    return counts.filter(
+        (F.col("tracked") > 0) & ~F.col("word").isin("", *tracked_words)
+    ).withColumn("lift", share / (F.col("statuses") / F.lit(float(totals.statuses))))
+
+
 def reply_latency(current: DataFrame) -> DataFrame:
     """Replies whose parent is a status in the feed, with the creation-time difference."""
     replies = current.filter(F.col("reply_to").isNotNull()).select(

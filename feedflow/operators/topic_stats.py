@@ -6,7 +6,7 @@ timestampType INT``; ``(topic, partition, offset)`` identifies a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions.json_parse import with_json_document
@@ -167,6 +167,75 @@ def key_value_strings(records: DataFrame) -> DataFrame:
     )
 
 
+def compacted_snapshot(records: DataFrame) -> DataFrame:
+    """Current value of every key: its record with the largest offset in the topic partition.
+
+    Keyless records do not count. A newest record without a value deletes its key."""
+    newest = F.max_by(F.struct("offset", "timestamp", "value"), "offset")
+    return (
+        records.filter(F.col("key").isNotNull())
+        .groupBy("topic", "partition", "key")
+        .agg(newest.alias("r"))
+        .filter(F.col("r.value").isNotNull())
+        .select("topic", "partition", "key", "r.offset", "r.timestamp", "r.value")
+    )
+
+
+def delivery_differences(sent: DataFrame, arrived: DataFrame, content: list[str]) -> DataFrame:
+    """Contents that arrived more or fewer times than they were sent: ``content``, ``sent`` and
+    ``arrived``. Messages carry no id of their own, so equal ones are counted."""
+    both = sent.select(*content, F.lit(1).alias("_sent"), F.lit(0).alias("_arrived")).union(
+        arrived.select(*content, F.lit(0), F.lit(1))
+    )
+    counts = both.groupBy(*content).agg(
+        F.sum("_sent").alias("sent"), F.sum("_arrived").alias("arrived")
+    )
+    return counts.filter(F.col("sent") != F.col("arrived"))
+
+
+def delivered(sent: DataFrame, arrived: DataFrame, content: list[str]) -> DataFrame:
+    """Rows of ``sent`` whose content arrived at least as often as it was sent.
+
+    Where copies of a content are missing, nothing tells which of its rows they belong to, so none
+    of these rows is returned."""
+    def digests(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"_a": F.xxhash64(*content), "_b": F.hash(*content)})
+
+    # Digests are never NULL and far shorter than payloads.
+    marked = digests(sent)
+    lost = delivery_differences(marked, digests(arrived), ["_a", "_b"]).filter("arrived < sent")
+    return marked.join(lost, ["_a", "_b"], "left_anti").select(*sent.columns)
+
+
+def numbered(records: DataFrame, ends: DataFrame | None = None) -> DataFrame:
+    """Records with ``source_offset`` and a new ``offset`` that counts without gaps, in the order
+    of the old ones, from 0 or from where ``ends`` (topic, partition, next_offset) stops.
+
+    A partition is numbered in segments, each from the number of records in those before it."""
+    group = ["topic", "partition"]
+    placed = records.withColumnRenamed("offset", "source_offset").withColumn(
+        "_segment", F.floor(F.col("source_offset") / OFFSET_SEGMENT)
+    )
+    sizes = placed.groupBy(*group, "_segment").agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy(*group).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        *group, "_segment", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
+    )
+    if ends is not None:
+        starts = starts.join(ends, group, "left").withColumn(
+            "_start", F.col("_start") + F.coalesce("next_offset", F.lit(0))
+        )
+    place = F.row_number().over(Window.partitionBy(*group, "_segment").orderBy("source_offset"))
+    return (
+        placed.withColumn("_place", place)
+        .join(starts.select(*group, "_segment", "_start"), [*group, "_segment"])
+        .select(
+            *group, (F.col("_start") + F.col("_place") - 1).alias("offset"), "source_offset",
+            "key", "value", "timestamp",
+        )
+    )
+
+
 # Up to this many topic partitions, their positions are sent to every task.
 MAX_BROADCAST_PARTITIONS = 100_000
 

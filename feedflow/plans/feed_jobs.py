@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedflow.context import checkpointed, new_run_dir, read_table
 from feedflow.operators import feed_quality as Q
 from feedflow.operators import graph
+from feedflow.operators import ingest
 from feedflow.operators import records
 from feedflow.operators import learn as L
 from feedflow.operators import near_duplicates as ND
@@ -21,6 +22,7 @@ from feedflow.operators import profiles as P
 from feedflow.operators import sketches as SK
 from feedflow.operators import status_changes
 from feedflow.operators import status_analytics as A
+from feedflow.operators import topic_stats
 from feedflow.functions import text as T
 from feedflow.sources import text_lines
 
@@ -215,6 +217,28 @@ def hourly_tracked_volume(
     return A.hourly_tracked_volume(current, keywords)
 
 
+def tracked_volume_spikes(
+    spark: SparkSession,
+    tables_dir: str,
+    keywords: list[str] = list(DEFAULT_KEYWORDS),
+    languages: list[str] = list(DEFAULT_LANGUAGES),
+    factor: float = 3,
+) -> DataFrame:
+    """Hours in which tracked statuses outnumber the day before by ``factor``, among all hours."""
+    current = _current(spark, tables_dir, ["created_at", "text", "lang"])
+    return A.volume_spikes(current, keywords, languages, factor)
+
+
+def track_keyword_suggestions(
+    spark: SparkSession,
+    tables_dir: str,
+    keywords: list[str] = list(DEFAULT_KEYWORDS),
+    languages: list[str] = list(DEFAULT_LANGUAGES),
+) -> DataFrame:
+    """Further words worth tracking: those that tracked statuses use more than the rest."""
+    return A.keyword_suggestions(_current(spark, tables_dir, ["text", "lang"]), keywords, languages)
+
+
 def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from each status to its replies within the feed."""
     # Parsed once; replies and parents are both taken from these narrow rows.
@@ -233,6 +257,23 @@ def payload_length_quantiles_approx(spark: SparkSession, tables_dir: str) -> Dat
     return A.payload_length_quantiles(_current(spark, tables_dir, ["text", "lang"]))
 
 
+def delivery_audit(
+    spark: SparkSession,
+    tables_dir: str,
+    topics,
+    topic: str,
+    keywords: list[str] = list(DEFAULT_KEYWORDS),
+    languages: list[str] = list(DEFAULT_LANGUAGES),
+) -> DataFrame:
+    """Payloads that reached the topic more or fewer times than feed lines were accepted."""
+    decided = ingest.with_decision(_feed(spark, tables_dir), keywords, languages)
+    sent = ingest.messages(decided).select(F.col("value").cast("string").alias("payload"))
+    arrived = topics.read(spark, topic).select(F.col("value").cast("string").alias("payload"))
+    return topic_stats.delivery_differences(sent, arrived, ["payload"]).select(
+        "payload", F.col("sent").alias("accepted"), F.col("arrived").alias("delivered")
+    )
+
+
 # -- status graphs -------------------------------------------------------------------------
 
 
@@ -359,25 +400,33 @@ def account_latest_profile(
 ) -> DataFrame:
     """One current profile per account, upserted by user id into the profile table.
 
-    The table is a folder of versions (``v=<n>``); each run reads the newest version, upserts
-    this run's profiles into it and writes the next version, so readers never see a
-    half-written table. An older status line never replaces a newer profile. Without
+    The table is a folder of versions (``profiles/v=<n>``); each run reads the newest version,
+    upserts this run's profiles into it and writes the next version, so readers never see a
+    half-written table. An older status line never replaces a newer profile. ``posts`` keeps
+    which statuses are counted, so one that comes in several runs counts once. Without
     ``table_dir`` a fresh table is started.
     """
     table_dir = table_dir or new_run_dir(spark, "account_profiles")
-    profiles = P.latest_profiles(_feed(spark, tables_dir))
+    # Parsed once; profiles and counts are both taken from these narrow rows.
+    statuses = checkpointed(P.posted(_feed(spark, tables_dir)))
+    posts = statuses.select("user_id", "status_id").distinct()
     try:
-        versions = spark.read.parquet(table_dir)
+        versions = spark.read.parquet(f"{table_dir}/profiles")
         latest = versions.agg(F.max("v")).first()[0]
     except AnalysisException:
         latest = None
-    if latest is None:
-        merged, version = profiles, 0
-    else:
-        current = versions.filter(F.col("v") == latest).drop("v")
-        merged, version = P.merge_profiles(current, profiles), latest + 1
-    merged.write.parquet(f"{table_dir}/v={version}")
-    return spark.read.parquet(f"{table_dir}/v={version}").drop("as_of")
+    version = 0 if latest is None else latest + 1
+    if latest is not None:
+        # Posts beyond the newest version come from a run that was stopped before its end.
+        counted = spark.read.parquet(f"{table_dir}/posts").filter(F.col("v") <= latest)
+        posts = posts.join(counted, ["user_id", "status_id"], "left_anti")
+    posts.write.mode("overwrite").parquet(f"{table_dir}/posts/v={version}")
+    new_posts = spark.read.schema(posts.schema).parquet(f"{table_dir}/posts/v={version}")
+    merged = P.latest_profiles(statuses, new_posts)
+    if latest is not None:
+        merged = P.merge_profiles(versions.filter(F.col("v") == latest).drop("v"), merged)
+    merged.write.mode("overwrite").parquet(f"{table_dir}/profiles/v={version}")
+    return spark.read.parquet(f"{table_dir}/profiles/v={version}").drop("as_of")
 
 
 def account_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ directory topic transport; with a Kafka cluster the same jobs take a ``KafkaTopi
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.context import new_run_dir, read_table
+from feedflow.context import new_run_dir, read_table, stream_path
+from feedflow.functions.json_text import utf8_text
 from feedflow.operators import topic_stats as S
-from feedflow.sources.topic import EARLIEST, LATEST, DirectoryTopics, table_topics
+from feedflow.sources.topic import EARLIEST, LATEST, TOPIC_SCHEMA, DirectoryTopics, table_topics
 from feedflow.streaming import topic_streams
 from feedflow.streaming.runner import drain, read_batches, start, write_batch
 
@@ -93,36 +95,53 @@ def topic_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.consumer_lag(_records(spark, tables_dir), commits)
 
 
+def topic_compacted_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current value per message key; deleted keys are gone."""
+    return S.compacted_snapshot(_records(spark, tables_dir))
+
+
 # -- streams ---------------------------------------------------------------------------------
 
 
-def _streamed(spark: SparkSession, run: str, rows: DataFrame, deliver) -> DataFrame:
-    """Run a stream over all available rows and return those it passed on."""
-    drain(topic_streams.recorded(rows, f"{run}/passed_on", deliver), f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/passed_on", rows.schema).drop("batch_id")
+def _sent(spark: SparkSession, run: str, rows: DataFrame, deliver) -> DataFrame:
+    """Run a stream over all available rows and return those it sent to their destination."""
+    drain(topic_streams.recorded(rows, f"{run}/sent", deliver), f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/sent", rows.schema).drop("batch_id")
+
+
+def _published(spark: SparkSession, target: DirectoryTopics, columns: list[str]) -> DataFrame:
+    """Messages of the output topic as text; none if nothing was ever published."""
+    try:
+        messages = target.read(spark, OUTPUT_TOPIC)
+    except AnalysisException:
+        messages = spark.createDataFrame([], TOPIC_SCHEMA)
+    return messages.select(*[utf8_text(c).alias(c) for c in columns])
 
 
 def topic_enrich_to_archive(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Stream one topic into the enriched JSON Lines archive (checkpointed); the result is
-    the archived rows, identified by topic, partition and offset."""
+    the rows found in the archive, identified by topic, partition and offset."""
     run = new_run_dir(spark, "enrich_archive")
     rows = S.enriched(table_topics(tables_dir).read_stream(spark, topic))
-    return _streamed(spark, run, rows, lambda batch, number: write_batch(
+    sent = _sent(spark, run, rows, lambda batch, number: write_batch(
         batch.select("word_length", "replaced"), f"{run}/archive", number, "json"))
+    archived = read_batches(spark, f"{run}/archive", topic_streams.ARCHIVE_SCHEMA, "json")
+    return S.delivered(sent, archived, ["word_length", "replaced"])
 
 
 def enriched_republish_to_topic(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Republish enriched records as JSON objects to the output topic (checkpointed); the
-    result is the published rows with the record each came from."""
+    result is the rows found in the output topic, with the record each came from."""
     run = new_run_dir(spark, "republish")
     target = DirectoryTopics(f"{run}/topics")
     rows = S.enriched_json(table_topics(tables_dir).read_stream(spark, topic))
-    return _streamed(spark, run, rows, lambda batch, number: target.publish_batch(
+    sent = _sent(spark, run, rows, lambda batch, number: target.publish_batch(
         batch.select(F.lit(None).cast("binary").alias("key"), "value"), OUTPUT_TOPIC, number))
+    return S.delivered(sent, _published(spark, target, ["value"]), ["value"])
 
 
 def enriched_console_stream(
@@ -134,7 +153,8 @@ def enriched_console_stream(
     rows = S.enriched_json(table_topics(tables_dir).read_stream(spark, topic)).select("value")
     writer = topic_streams.recorded(
         rows, f"{run}/printed",
-        lambda batch, _: batch.write.format("console").option("truncate", False).mode("append").save(),
+        lambda batch, _: batch.write.format("console")
+        .options(**topic_streams.PRINT_WHOLE).mode("append").save(),
     )
     query = start(writer, f"{run}/checkpoint", processing_time="5 seconds")
     try:
@@ -150,12 +170,22 @@ def topic_relay_key_value(
     spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Relay records to the output topic with string key and value (checkpointed); the result
-    is the relayed rows with the record each came from."""
+    is the rows found in the output topic, with the record each came from."""
     run = new_run_dir(spark, "relay")
     target = DirectoryTopics(f"{run}/topics")
     rows = S.key_value_strings(table_topics(tables_dir).read_stream(spark, topic))
-    return _streamed(spark, run, rows, lambda batch, number: target.publish_batch(
+    sent = _sent(spark, run, rows, lambda batch, number: target.publish_batch(
         batch.select("key", "value"), OUTPUT_TOPIC, number))
+    return S.delivered(sent, _published(spark, target, ["key", "value"]), ["key", "value"])
+
+
+def topic_mirror_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All topics copied into a second store with offsets that start at 0 and have no gaps; each
+    record keeps the offset it had, so that consumers can move over."""
+    run = new_run_dir(spark, "mirror")
+    records = spark.readStream.schema(TOPIC_SCHEMA).parquet(stream_path(tables_dir, "topic_records"))
+    drain(topic_streams.mirror_topics(records, f"{run}/mirror"), f"{run}/checkpoint")
+    return topic_streams.read_mirror(spark, f"{run}/mirror")
 
 
 def topic_archive_parquet(
@@ -227,3 +257,17 @@ FROM topic_records LEFT JOIN (
 ) USING (topic, partition)
 GROUP BY topic, partition
 """
+
+COMPACTED_SNAPSHOT_SQL = """
+SELECT topic, partition, key, "offset", "timestamp", value
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) AS age
+      FROM topic_records WHERE key IS NOT NULL)
+WHERE age = 1 AND value IS NOT NULL
+"""
+
+MIRROR_OFFSETS_SQL = """
+SELECT topic, partition,
+       row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") - 1 AS "offset",
+       "offset" AS source_offset, key, value, "timestamp"
+FROM topic_records
+"""

@@ -14,13 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from feedflow.operators import topic_stats
-from feedflow.streaming.runner import write_batch
+from feedflow.streaming.runner import read_batches, write_batch
 
 ARCHIVE_SCHEMA = StructType(
     [StructField("word_length", IntegerType(), True), StructField("replaced", StringType(), True)]
 )
 
 
+# The console prints 20 rows, cut to 20 characters, unless told otherwise.
+PRINT_WHOLE = {"truncate": "false", "numRows": str((1 << 31) - 1)}
+
+
 def enrich_to_archive(records: DataFrame, archive_dir: str) -> DataStreamWriter:
     """Topic records to an append-only JSON Lines archive of ``word_length`` and ``replaced``.
 
@@ -56,7 +60,7 @@ def console_enriched(records: DataFrame) -> DataStreamWriter:
     """Print enriched records as one JSON column, untruncated; start it with a trigger
     interval (``runner.start(writer, checkpoint, processing_time="5 seconds")``)."""
     values = topic_stats.enriched_json(records).select("value")
-    return values.writeStream.format("console").outputMode("append").option("truncate", False)
+    return values.writeStream.format("console").outputMode("append").options(**PRINT_WHOLE)
 
 
 def archive_by_day(records: DataFrame, table_dir: str) -> DataStreamWriter:
@@ -73,8 +77,8 @@ def archive_by_day(records: DataFrame, table_dir: str) -> DataStreamWriter:
 def recorded(rows: DataFrame, manifest_dir: str, deliver) -> DataStreamWriter:
     """Record every micro-batch of ``rows``, then hand the recorded rows to ``deliver``.
 
-    ``deliver(batch, batch_id)`` writes them to their destination. The record therefore holds
-    what the stream passed on, each batch once across restarts."""
+    ``deliver(batch, batch_id)`` writes them to their destination. The record holds what was sent,
+    each batch once across restarts; ``topic_stats.delivered`` holds it against what arrived."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, manifest_dir, batch_id)
@@ -84,3 +88,40 @@ def recorded(rows: DataFrame, manifest_dir: str, deliver) -> DataStreamWriter:
         deliver(kept, batch_id)
 
     return rows.writeStream.foreachBatch(each_batch)
+
+
+_PARTITION = [StructField("topic", StringType()), StructField("partition", IntegerType())]
+MIRROR_SCHEMA = (
+    StructType(list(_PARTITION)).add("offset", "long").add("source_offset", "long")
+    .add("key", "binary").add("value", "binary").add("timestamp", "timestamp")
+)
+ENDS_SCHEMA = StructType(list(_PARTITION)).add("next_offset", "long")
+
+
+def mirror_topics(records: DataFrame, mirror_dir: str) -> DataStreamWriter:
+    """Copy topic records into a store of its own, numbered anew without gaps.
+
+    Every micro-batch goes on where the one before it ended in each topic partition, so a later run
+    adds only new records. ``ends`` keeps these places, one row per topic partition and batch, and
+    a replayed batch starts from the same place and replaces its own records."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, ends_dir = batch.sparkSession, f"{mirror_dir}/ends"
+        ends = None
+        if batch_id:
+            ends = spark.read.schema(ENDS_SCHEMA).parquet(f"{ends_dir}/batch_id={batch_id - 1}")
+        write_batch(topic_stats.numbered(batch, ends), f"{mirror_dir}/records", batch_id)
+        written = spark.read.schema(MIRROR_SCHEMA).parquet(f"{mirror_dir}/records/batch_id={batch_id}")
+        reached = written.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+        if ends is not None:
+            reached = reached.union(ends).groupBy("topic", "partition").agg(
+                F.max("next_offset").alias("next_offset")
+            )
+        write_batch(reached, ends_dir, batch_id)
+
+    return records.writeStream.foreachBatch(each_batch)
+
+
+def read_mirror(spark: SparkSession, mirror_dir: str) -> DataFrame:
+    """All mirrored records, to be filtered by ``topic``, ``partition`` and ``offset``."""
+    return read_batches(spark, f"{mirror_dir}/records", MIRROR_SCHEMA).drop("batch_id")

@@ -950,3 +950,88 @@ def status_daily_changes(d):
                 change = "insert" if old is None else "delete" if new is None else "update"
                 changes.append((day, key, change, (new or old)["line_id"]))
     return changes
+
+
+def topic_compacted_snapshot(t):
+    newest = {}
+    for r in load(t, "topic_records"):
+        key = (r["topic"], r["partition"], r["key"])
+        if r["key"] is not None and (key not in newest or r["offset"] > newest[key]["offset"]):
+            newest[key] = r
+    return [(*k, r["offset"], r["timestamp"], r["value"]) for k, r in newest.items() if r["value"] is not None]
+
+
+def topic_mirror_offsets(t):
+    out, ends = [], defaultdict(int)
+    for r in sorted(load(t, "topic_records"), key=lambda r: r["offset"]):
+        place = (r["topic"], r["partition"])
+        out.append((*place, ends[place], r["offset"], r["key"], r["value"], r["timestamp"]))
+        ends[place] += 1
+    return out
+
+
+def tracked_volume_spikes(t, keywords=("iot",), languages=("en",), factor=3):
+    counts = defaultdict(int)
+    for row, doc in current(load(t, "feed_lines")).values():
+        text, made = text_of(doc), created(doc)
+        if text is not None and made and doc.get("lang") in languages and matches(text, keywords):
+            counts[hour_of(made)] += 1
+    out, hour, past = [], min(counts, default=None), []
+    while hour is not None and hour <= max(counts):
+        mean = sum(past[-24:]) / 24 if len(past) >= 24 else None
+        n = counts.get(hour, 0)
+        out.append((hour, n, mean, None if mean is None else n > factor * mean))
+        past.append(n)
+        hour += timedelta(hours=1)
+    return out
+
+
+def track_keyword_suggestions(t, keywords=("iot",), languages=("en",)):
+    every, tracked, n_all, n_tracked = Counter(), Counter(), 0, 0
+    for row, doc in current(load(t, "feed_lines")).values():
+        text = text_of(doc)
+        if text is None or doc.get("lang") not in languages:
+            continue
+        words = {w.lower() for w in re.findall(r"\w+", re.sub(r"https?://\S*", " ", text))}
+        n_all += 1
+        every.update(words)
+        if words & set(keywords):
+            n_tracked += 1
+            tracked.update(words)
+    return [
+        (w, k, every[w], (k / n_tracked) / (every[w] / n_all))
+        for w, k in tracked.items() if w not in keywords
+    ]
+
+
+def json_drop_table_load(t):
+    out = []
+    for r in load(t, "json_drops"):
+        ok, doc = parse(r["line"])
+        found = [doc] if isinstance(doc, dict) else doc
+        if not ok or not isinstance(found, list) or not all(isinstance(d, dict) for d in found):
+            continue
+        for d in found:
+            ts, flag = d.get("ts"), d.get("ok")
+            out.append((str_or_none(d.get("device_id")), str_or_none(ts), _num(get(d, "reading", "temp")),
+                        flag if isinstance(flag, bool) else None))
+    return out
+
+
+def live_rule_changes(t):
+    landed = {r["line_id"]: r["landed_at"] for r in load(t, "feed_lines")}
+    out = []
+    for rule_id, line_id, _, _ in rule_feed_to_archives(t):
+        added = datetime(2026, 11, 1, tzinfo=UTC) + timedelta(days=rule_id % 20)
+        at = landed[line_id] if landed[line_id].tzinfo else landed[line_id].replace(tzinfo=UTC)
+        if added <= at < added + timedelta(days=10):
+            out.append((rule_id, line_id))
+    return out
+
+
+def feed_delivery_audit(t):
+    accepted, delivered = Counter(), Counter()
+    for r, p in _accepted(t):
+        accepted[p] += 1
+        delivered[p] += {0: 0, 1: 2}.get(r["line_id"] % 50, 1)
+    return [(p, n, delivered[p]) for p, n in accepted.items() if n != delivered[p]]

@@ -40,6 +40,10 @@ JOBS = {
     "reply_thread_sizes": feed_jobs.reply_thread_sizes,
     "status_link_components": feed_jobs.status_link_components,
     "status_daily_changes": feed_jobs.status_daily_changes,
+    "tracked_volume_spikes": feed_jobs.tracked_volume_spikes,
+    "track_keyword_suggestions": feed_jobs.track_keyword_suggestions,
+    "topic_compacted_snapshot": topic_jobs.topic_compacted_snapshot,
+    "topic_mirror_offsets": topic_jobs.topic_mirror_offsets,
     "delete_notice_apply": feed_jobs.delete_notice_apply,
     "status_upsert_merge": feed_jobs.status_upsert_merge,
     "account_latest_profile": feed_jobs.account_latest_profile,

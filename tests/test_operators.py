@@ -164,7 +164,21 @@ def test_an_older_line_never_replaces_a_newer_profile(spark):
     table = spark.createDataFrame([(1, "new", 5, 3, (9, 9, 9)), (2, "two", 1, 1, (1, 1, 1))], schema)
     run = spark.createDataFrame([(1, "old", 4, 2, (3, 3, 3)), (2, "later", None, 2, (2, 2, 2))], schema)
     got = profiles.merge_profiles(table, run).select("user_id", "screen_name", "followers_count", "statuses")
-    assert sorted(map(tuple, got.collect())) == [(1, "new", 5, 3), (2, "later", None, 2)]
+    assert sorted(map(tuple, got.collect())) == [(1, "new", 5, 5), (2, "later", None, 3)]
+
+
+def test_profiles_of_a_feed_loaded_in_parts_equal_those_of_one_load(spark, tables):
+    import brute_force as B
+    from compare import assert_same
+    from feedflow.plans import feed_jobs
+
+    feed = spark.read.parquet(f"{tables('sf0.01')}/feed_lines.parquet")
+    table_dir = new_run_dir(spark, "profiles_in_parts")
+    for part in (1, 0):
+        folder = new_run_dir(spark, "feed_part")
+        feed.filter(F.col("line_id") % 2 == part).write.parquet(f"{folder}/feed_lines.parquet")
+        got = feed_jobs.account_latest_profile(spark, folder, table_dir)
+    assert_same(got.collect(), B.account_latest_profile(tables("sf0.01")))
 
 
 def test_many_rules_match_as_few_do(spark, monkeypatch):

@@ -64,6 +64,17 @@ def test_topic_jobs_return_only_what_their_stream_passed_on(spark, tables, monke
         assert 0 < job(spark, tables("sf0.001")).count() < whole
 
 
+def test_topic_jobs_return_nothing_that_did_not_arrive(spark, tables, monkeypatch):
+    monkeypatch.setattr(DirectoryTopics, "publish_batch", lambda *a, **k: None)
+    monkeypatch.setattr(topic_jobs, "write_batch", lambda *a, **k: None)
+    for job in (
+        topic_jobs.topic_enrich_to_archive,
+        topic_jobs.enriched_republish_to_topic,
+        topic_jobs.topic_relay_key_value,
+    ):
+        assert job(spark, tables("sf0.001")).isEmpty()
+
+
 def test_two_topics_and_two_streams_share_a_folder(spark, tables):
     source = table_topics(tables("sf0.001"))
     work = tempfile.mkdtemp(prefix="topics-")
@@ -75,8 +86,13 @@ def test_two_topics_and_two_streams_share_a_folder(spark, tables):
     assert target.read(spark, "first").count() == n
     second = target.read(spark, "second")
     assert second.count() == 2 * n
-    assert sorted(r.offset for r in second.collect()) == list(range(2 * n))
-    assert target.read(spark, "second", {0: (5, 9)}).count() == 4
+    numbered = tempfile.mkdtemp(prefix="mirror-")
+    for _ in range(2):  # the second run finds nothing new
+        # Published messages have no offsets; the source's stand in for them.
+        drain(topic_streams.mirror_topics(source.read_stream(spark, "iot_topic"), numbered), f"{work}/m")
+    copy = topic_streams.read_mirror(spark, numbered)
+    assert copy.count() == n
+    assert copy.filter((F.col("partition") == 0) & F.col("offset").between(5, 8)).count() == 4
 
 
 def test_backfill_replaces_dates_that_now_have_no_rows(spark, tables):
