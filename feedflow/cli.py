@@ -7,6 +7,8 @@
     python -m feedflow track-rules --landing DIR --rules TABLE --archive DIR --manifest DIR --checkpoint DIR
     python -m feedflow load-table --tables DIR --table NAME --path DIR
     python -m feedflow load-json  --json DIR --table NAME --path DIR
+    python -m feedflow load-readings --json DIR --table NAME --path DIR --rejects DIR
+    python -m feedflow compact    --archive DIR --compacted DIR
 
 Every literal of the jobs (keywords, languages, topic names, folders, trigger interval) is a
 parameter. Streams run until stopped, or with ``--once`` over what is available and exit.
@@ -25,6 +27,7 @@ from feedflow.sources.json_files import read_json_lines
 from feedflow.sources.topic import DirectoryTopics, KafkaTopics
 from feedflow.streaming import feed_streams as FS
 from feedflow.streaming import topic_streams as TS
+from feedflow.streaming.archive_files import compact_archive
 from feedflow.streaming.runner import start
 
 
@@ -105,6 +108,8 @@ def main(argv: list[str] | None = None) -> None:
     rules.add_argument("--text", action="store_true", help="landed files are JSON Lines text")
     rules.add_argument("--max-files", type=int, default=None)
     rules.add_argument("--rules", required=True, help="Parquet table of tracking rules")
+    rules.add_argument("--live", action="store_true",
+                       help="read the rules anew for every micro-batch, with added_at and withdrawn_at")
     rules.add_argument("--archive", required=True)
     rules.add_argument("--manifest", required=True, help="folder for the rule and line of each row")
     stream_options(rules)
@@ -127,6 +132,16 @@ def main(argv: list[str] | None = None) -> None:
     load_json.add_argument("--table", required=True)
     load_json.add_argument("--path", help="where to create the table if it does not exist")
 
+    readings = sub.add_parser("load-readings", help="replace an ORC table's rows with JSON readings")
+    readings.add_argument("--json", required=True, help="folder of JSON Lines files")
+    readings.add_argument("--table", required=True)
+    readings.add_argument("--path", required=True, help="where the first load creates the table")
+    readings.add_argument("--rejects", required=True, help="folder for lines that add no row")
+
+    compact = sub.add_parser("compact", help="merge the live archive's new files into large ones")
+    compact.add_argument("--archive", required=True)
+    compact.add_argument("--compacted", required=True, help="folder of the large files")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"feedflow-{args.command}").getOrCreate()
 
@@ -154,9 +169,12 @@ def main(argv: list[str] | None = None) -> None:
         )
         _run(start(writer, args.checkpoint, args.once, args.interval))
     elif args.command == "track-rules":
-        writer = FS.rules_to_archives(
-            _feed_stream(spark, args), spark.read.parquet(args.rules), args.archive, args.manifest
-        )
+        lines = _feed_stream(spark, args)
+        if args.live:
+            writer = FS.live_rules_to_archives(lines, args.rules, args.archive, args.manifest)
+        else:
+            rules = spark.read.parquet(args.rules)
+            writer = FS.rules_to_archives(lines, rules, args.archive, args.manifest)
         _run(start(writer, args.checkpoint, args.once, args.interval))
     elif args.command == "backfill":
         from feedflow.plans.stream_jobs import feed_backfill_to_archive
@@ -177,6 +195,13 @@ def main(argv: list[str] | None = None) -> None:
         if not spark.catalog.tableExists(args.table):
             TB.create_table(spark, args.table, args.path, source="orc")
         TB.overwrite_by_position(rows.select(*sorted(rows.columns)), args.table)
+    elif args.command == "load-readings":
+        from feedflow.plans.table_jobs import load_readings
+
+        load_readings(spark, args.json, args.table, args.path, args.rejects)
+    elif args.command == "compact":
+        merged = compact_archive(spark, args.archive, args.compacted)
+        print(f"{merged} files merged")
 
 
 if __name__ == "__main__":

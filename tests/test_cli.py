@@ -117,3 +117,17 @@ def test_track_rules_command(spark, tables):
     archived = read_batches(spark, f"{work}/manifest", RULE_ARCHIVE_SCHEMA)
     got = Counter((r.rule_id, r.word_length, r.replaced) for r in archived.collect())
     assert got == Counter((rule, n, s) for rule, _, n, s in B.rule_feed_to_archives(t))
+
+
+def test_load_readings_command_unfolds_arrays_and_keeps_rejects(spark):
+    work = tempfile.mkdtemp(prefix="readings-")
+    os.makedirs(f"{work}/in/deeper")
+    with open(f"{work}/in/deeper/a.jsonl", "w") as out:  # made up for the test
+        out.write('{"device_id": "d1", "reading": {"temp": 3}, "ok": "yes"}\n\n[{"ts": "t"}, {}]\n[1]\n{bad\n')
+    args = ["--json", f"{work}/in", "--table", "typed_readings", "--path", f"{work}/t", "--rejects", f"{work}/r"]
+    for _ in range(2):
+        main(["load-readings", *args])
+    rows = Counter(tuple(r) for r in spark.table("typed_readings").collect())
+    assert rows == Counter([("d1", None, 3.0, None), (None, "t", None, None), (None,) * 4])
+    rejects = spark.read.option("recursiveFileLookup", "true").json(f"{work}/r").distinct().collect()
+    assert sorted((r.source_file, r.line) for r in rejects) == [("deeper/a.jsonl", "[1]"), ("deeper/a.jsonl", "{bad")]
