@@ -20,9 +20,8 @@ ARCHIVE_SCHEMA = StructType(
     [StructField("word_length", IntegerType(), True), StructField("replaced", StringType(), True)]
 )
 
-
-# The console prints 20 rows, cut to 20 characters, unless told otherwise.
-PRINT_WHOLE = {"truncate": "false", "numRows": str((1 << 31) - 1)}
+# Printing fetches about this much text at a time.
+PRINT_BYTES = 16 << 20
 
 
 def enrich_to_archive(records: DataFrame, archive_dir: str) -> DataStreamWriter:
@@ -60,7 +59,18 @@ def console_enriched(records: DataFrame) -> DataStreamWriter:
     """Print enriched records as one JSON column, untruncated; start it with a trigger
     interval (``runner.start(writer, checkpoint, processing_time="5 seconds")``)."""
     values = topic_stats.enriched_json(records).select("value")
-    return values.writeStream.format("console").outputMode("append").options(**PRINT_WHOLE)
+    return values.writeStream.outputMode("append").foreachBatch(print_batch)
+
+
+def print_batch(batch: DataFrame, batch_id: int) -> None:
+    """Print the ``value`` of every row of a micro-batch, whole, one to a line.
+
+    Spark's console sink lays out all rows as one table in the driver's memory. Here the driver
+    holds one part of about ``PRINT_BYTES`` at a time, however large the micro-batch is."""
+    size = batch.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    print(f"Batch: {batch_id}")
+    for row in batch.select("value").repartition(1 + size // PRINT_BYTES).toLocalIterator():
+        print(row.value)
 
 
 def archive_by_day(records: DataFrame, table_dir: str) -> DataStreamWriter:

@@ -55,6 +55,23 @@ def test_topic_folder_round_trip_and_console_sink(spark):
     assert query.exception() is None
 
 
+def test_printing_fetches_a_batch_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(TS, "PRINT_BYTES", 1000)
+    fetched = []
+    iterate = type(spark.range(0)).toLocalIterator
+    monkeypatch.setattr(
+        type(spark.range(0)), "toLocalIterator",
+        lambda df: fetched.append(df.rdd.getNumPartitions()) or iterate(df),
+    )
+    values = [f"{n} " + "x" * 90 for n in range(300)]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        TS.print_batch(spark.createDataFrame([(v,) for v in values], "value string"), 7)
+    first, *lines = out.getvalue().splitlines()
+    assert first == "Batch: 7" and sorted(lines) == sorted(values)
+    assert fetched[0] >= 28
+
+
 def test_republish_writes_json_objects(spark, tables):
     source = table_topics(tables("sf0.01"))
     target = DirectoryTopics(tempfile.mkdtemp(prefix="out-"))
