@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from feedflow.operators import topic_stats
-from feedflow.streaming.runner import read_batches, write_batch
+from feedflow.streaming.runner import read_batches, record_batch, write_batch
 
 ARCHIVE_SCHEMA = StructType(
     [StructField("word_length", IntegerType(), True), StructField("replaced", StringType(), True)]
@@ -91,11 +91,7 @@ def recorded(rows: DataFrame, manifest_dir: str, deliver) -> DataStreamWriter:
     each batch once across restarts; ``topic_stats.delivered`` holds it against what arrived."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, manifest_dir, batch_id)
-        kept = batch.sparkSession.read.schema(batch.schema).parquet(
-            f"{manifest_dir}/batch_id={batch_id}"
-        )
-        deliver(kept, batch_id)
+        deliver(record_batch(batch, manifest_dir, batch_id), batch_id)
 
     return rows.writeStream.foreachBatch(each_batch)
 

@@ -16,6 +16,7 @@ import pytest
 
 import brute_force as B
 from compare import assert_same
+from feedflow.plans import stream_jobs
 from feedflow.sources.topic import TOPIC_SCHEMA
 from feedflow.streaming import feed_streams as FS
 from feedflow.streaming import topic_streams as TS
@@ -166,3 +167,18 @@ def test_relay_to_topic_folder_survives_restart(spark, tables):
     want = [(k.encode() if k is not None else None, v.encode() if v is not None else None)
             for _, _, _, k, v in B.topic_relay_key_value(tables("sf0.01"))]
     assert_same(got, want)
+
+
+def test_feed_batches_are_not_cached(spark, tmp_path, monkeypatch):
+    """A cached batch would hold all raw lines in as many pieces as there are cores."""
+    # Made-up lines: one is accepted, one is not.
+    raws = ['{"text": "iot now", "lang": "en"}', "{"]
+    lines = spark.createDataFrame([(n, None, "f", raw) for n, raw in enumerate(raws)], FS.FEED_SCHEMA)
+    lines.write.parquet(str(tmp_path / "feed_lines.parquet"))
+    held = []
+    frame = type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *a: held.append(df) or persist(df, *a))
+    for job in (stream_jobs.feed_ingest_to_topic,):
+        assert [r.line_id for r in job(spark, str(tmp_path)).collect()] == [0]
+    assert not held
