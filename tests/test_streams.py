@@ -179,6 +179,6 @@ def test_feed_batches_are_not_cached(spark, tmp_path, monkeypatch):
     frame = type(spark.range(0))
     persist = frame.persist
     monkeypatch.setattr(frame, "persist", lambda df, *a: held.append(df) or persist(df, *a))
-    for job in (stream_jobs.feed_ingest_to_topic,):
+    for job in (stream_jobs.feed_ingest_to_topic, stream_jobs.tracked_feed_to_archive):
         assert [r.line_id for r in job(spark, str(tmp_path)).collect()] == [0]
     assert not held
