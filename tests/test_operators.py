@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedflow.context import new_run_dir
 from feedflow.operators import (
+    learn,
     near_duplicates,
     ordered,
     profiles,
@@ -191,3 +192,18 @@ def test_many_rules_match_as_few_do(spark, monkeypatch):
     monkeypatch.setattr(status_analytics, "MAX_BROADCAST_RULES", 0)
     many = status_analytics.rule_matches(texts, rules).collect()
     assert sorted(few) == sorted(many) == [(1, 7, "iot"), (1, 8, "🚀")]
+
+
+def test_shingle_sets_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    components = near_duplicates.graph.connected_components
+    monkeypatch.setattr(
+        near_duplicates.graph, "connected_components",
+        lambda edges, nodes: plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        or components(edges, nodes),
+    )
+    text = " ".join(f"word{n}" for n in range(40))
+    rows = [(1, text), (2, text + " end"), (3, "something else entirely here")]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "status_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1)]
+    assert plans and not any("Broadcast" in line and "centre" in line for line in plans[0].splitlines())
