@@ -34,9 +34,9 @@ def _char_grams_sql() -> str:
     return """
     SELECT *,
       concat(
-        transform(sequence(1, greatest(length(t) - 0, 1)), i -> substring(t, i, 1)),
-        transform(sequence(1, greatest(length(t) - 1, 1)), i -> substring(t, i, 2)),
-        transform(sequence(1, greatest(length(t) - 2, 1)), i -> substring(t, i, 3)),
+        split(t, ''),
+        regexp_extract_all(t, '(?s)(?=(..)).', 1),
+        if(length(t) < 3, array(t), regexp_extract_all(t, '(?s)(?=(...)).', 1)),
         transform(filter(split(t, ' '), w -> w != ''), w -> concat('w:', w))
       ) AS grams
     FROM (SELECT *, concat(' ', clean_text, ' ') AS t FROM __THIS__)
@@ -77,18 +77,20 @@ def identify_languages(current: DataFrame, model_dir: str) -> tuple[DataFrame, f
     model = language_pipeline(indexer.labels).fit(indexer.transform(train))
     model.write().overwrite().save(model_dir)
     scored = PipelineModel.load(model_dir).transform(texts)
-    result = scored.select(
-        "status_id",
-        "predicted_lang",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
-    held = known.filter(is_held_out(F.col("status_id"))).select("status_id", "lang")
-    accuracy = (
-        held.join(result, "status_id")
-        .agg(F.avg((F.col("lang") == F.col("predicted_lang")).cast("double")))
-        .first()[0]
+    # Scored once, for the result and for the accuracy.
+    result = checkpointed(
+        scored.select(
+            "status_id",
+            "predicted_lang",
+            F.array_max(vector_to_array("probability")).alias("confidence"),
+            "lang",
+        )
     )
-    return result, accuracy if accuracy is not None else float("nan")
+    held = result.filter(F.col("lang").isin(list(LANGUAGES)) & is_held_out(F.col("status_id")))
+    accuracy = held.agg(
+        F.avg((F.col("lang") == F.col("predicted_lang")).cast("double"))
+    ).first()[0]
+    return result.drop("lang"), accuracy if accuracy is not None else float("nan")
 
 
 def majority_labels(labels: DataFrame) -> DataFrame:

@@ -207,3 +207,13 @@ def test_shingle_sets_are_not_broadcast(spark, monkeypatch):
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "status_id long, text string"))
     assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1)]
     assert plans and not any("Broadcast" in line and "centre" in line for line in plans[0].splitlines())
+
+
+def test_languages_are_scored_once(spark, tmp_path):
+    """Made-up statuses in two languages."""
+    texts = {"en": "the weather is nice today", "de": "das Wetter ist heute sch\u00f6n"}
+    rows = [(n, f"{texts[lang]} {n}", lang) for n in range(40) for lang in [("en", "de")[n % 2]]]
+    statuses = spark.createDataFrame(rows, "status_id long, text string, lang string")
+    scored, accuracy = learn.identify_languages(statuses, str(tmp_path / "model"))
+    assert accuracy == 1.0 and scored.count() == 40
+    assert "UDF" not in scored._jdf.queryExecution().toString()
